@@ -32,6 +32,7 @@ class KeyedTable:
     path: str
     schema: T.StructType
     key: list[str] = field(default_factory=lambda: list(RESULT_KEY))
+    drop_null_keys: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -40,8 +41,9 @@ class KeyedTable:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows`` as write number ``batch_id``; writing the same batch again replaces it."""
         keyed = rows.select(*self.columns)
-        for k in self.key:
-            keyed = keyed.where(F.col(k).isNotNull())
+        if self.drop_null_keys:
+            for k in self.key:
+                keyed = keyed.where(F.col(k).isNotNull())
         keyed.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id):012d}")
 
     def foreach_batch(self):
@@ -71,17 +73,47 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession, path: str) -> "KeyedTable":
         """Fold the write log into a new table at ``path`` holding one batch."""
-        target = KeyedTable(path, self.schema, self.key)
+        target = KeyedTable(path, self.schema, self.key, self.drop_null_keys)
         target.write_batch(self.read(spark), 0)
         return target
 
 
-def pollution_table(path: str) -> KeyedTable:
-    return KeyedTable(path, POLLUTION_SCHEMA)
+def pollution_table(path: str, drop_null_keys: bool = True) -> KeyedTable:
+    return KeyedTable(path, POLLUTION_SCHEMA, drop_null_keys=drop_null_keys)
 
 
-def traffic_table(path: str) -> KeyedTable:
-    return KeyedTable(path, TRAFFIC_SCHEMA)
+def traffic_table(path: str, drop_null_keys: bool = True) -> KeyedTable:
+    return KeyedTable(path, TRAFFIC_SCHEMA, drop_null_keys=drop_null_keys)
+
+
+@dataclass
+class SnapshotTable:
+    """A table rewritten whole on every trigger; readers see the latest complete snapshot."""
+
+    path: str
+    schema: T.StructType
+
+    def foreach_batch(self):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+                f"{self.path}/{BATCH}={int(batch_id):012d}"
+            )
+
+        return write
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The last snapshot written (empty if none)."""
+        jvm = spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return spark.createDataFrame([], self.schema)
+        batches = sorted(
+            st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith(f"{BATCH}=")
+        )
+        if not batches:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{batches[-1]}")
 
 
 def register_result_tables(spark: SparkSession, namespace: str, root: str) -> dict[str, KeyedTable]:
@@ -91,7 +123,7 @@ def register_result_tables(spark: SparkSession, namespace: str, root: str) -> di
     files are left where they are, and the new tables start empty under
     ``root``.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root}'")
     tables = {"pollution": pollution_table(f"{root}/pollution"), "traffic": traffic_table(f"{root}/traffic")}
     for name, table in tables.items():
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
