@@ -22,7 +22,7 @@ def table_path(tables_dir: str, table: str) -> str:
 
 def read_messages(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
     """Batch read of a message table or topic folder, optionally one topic only."""
-    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    df = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(path).select(*MESSAGE_COLUMNS)
     return df.where(F.col("topic") == topic) if topic else df
 
 
