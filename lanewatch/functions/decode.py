@@ -70,7 +70,7 @@ def decode_strict_flagged(
     id's JSON text, as sent.
     """
     wanted = fields if fields is not None else feed.names
-    checks_id = feed.name == "fcd"
+    checks_id = "vehicle_id" in feed.names and not feed.strict_id_as_text
     parsed_names = list(wanted) + (["vehicle_id"] if checks_id and "vehicle_id" not in wanted else [])
     text = payload_text()
     raw = F.from_json(text, _strict_struct(feed, parsed_names), {"columnNameOfCorruptRecord": CORRUPT})

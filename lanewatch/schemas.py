@@ -57,11 +57,16 @@ _SPARK_TYPES = {"double": T.DoubleType(), "int": T.IntegerType(), "string": T.St
 
 @dataclass(frozen=True)
 class Feed:
-    """One reading feed: its name, default topic and typed fields."""
+    """One reading feed: its name, default topic and typed fields.
+
+    ``strict_id_as_text``: under the strict rules the feed's ``vehicle_id`` is
+    kept as the id's JSON text instead of being read as an integer.
+    """
 
     name: str
     topic: str
     fields: tuple[tuple[str, str], ...]
+    strict_id_as_text: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -80,7 +85,7 @@ class Feed:
 
 
 POSITIONS = Feed("fcd", "fcd-readings", tuple(POSITION_FIELDS))
-EMISSIONS = Feed("emission", "emission-readings", tuple(EMISSION_FIELDS))
+EMISSIONS = Feed("emission", "emission-readings", tuple(EMISSION_FIELDS), strict_id_as_text=True)
 FEEDS = {POSITIONS.name: POSITIONS, EMISSIONS.name: EMISSIONS}
 
 # Message records, as a Kafka source returns them.
