@@ -18,6 +18,7 @@ from lanewatch.operators.filters import filter_identified_positions
 from lanewatch.plans import aggregates as lane
 from lanewatch.plans.aggregates import EMISSION_TABLE, POSITION_TABLE
 from lanewatch.schemas import EMISSIONS, LANE_MEASURES, MEASURES, POSITIONS
+from lanewatch.session import shared_root
 from lanewatch.sources.messages import read_message_table, table_path
 from lanewatch.functions.decode import decode_strict
 
@@ -79,11 +80,15 @@ def close_on_watermark(aggregated: DataFrame, delay_seconds: int = WATERMARK_DEL
     """Keep windows whose end is at or before the final watermark: the largest reading time minus the delay.
 
     ``aggregated`` carries ``_end`` (window end) and ``_max_t`` (largest
-    reading time of the group); the final watermark is one scalar over the
-    aggregated rows, so the readings are scanned once.
+    reading time of the group). The aggregate -- one row per window and lane,
+    far smaller than the readings -- is checkpointed to the shared folder
+    first, so the readings are decoded once and the final watermark is a
+    scalar over the stored groups.
     """
-    final_wm = aggregated.select(F.max("_max_t") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).scalar()
-    return aggregated.where(F.col("_end") <= final_wm).drop("_end", "_max_t")
+    shared_root(aggregated.sparkSession)
+    stored = aggregated.checkpoint(eager=True)
+    final_wm = stored.select(F.max("_max_t") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).scalar()
+    return stored.where(F.col("_end") <= final_wm).drop("_end", "_max_t")
 
 
 def _with_close_info(readings: DataFrame, values: list) -> DataFrame:
