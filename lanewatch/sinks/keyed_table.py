@@ -33,6 +33,7 @@ class KeyedTable:
     schema: T.StructType
     key: list[str] = field(default_factory=lambda: list(RESULT_KEY))
     drop_null_keys: bool = True
+    catalog_log: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -44,7 +45,12 @@ class KeyedTable:
         if self.drop_null_keys:
             for k in self.key:
                 keyed = keyed.where(F.col(k).isNotNull())
-        keyed.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id):012d}")
+        folder = f"{self.path}/{BATCH}={int(batch_id):012d}"
+        keyed.write.mode("overwrite").parquet(folder)
+        if self.catalog_log:
+            rows.sparkSession.sql(
+                f"ALTER TABLE {self.catalog_log} ADD IF NOT EXISTS PARTITION ({BATCH}={int(batch_id)}) LOCATION '{folder}'"
+            )
 
     def foreach_batch(self):
         """A ``foreachBatch`` function that upserts each micro-batch."""
@@ -65,12 +71,25 @@ class KeyedTable:
         if not self.exists(spark):
             return spark.createDataFrame([], self.schema)
         log = spark.read.schema(T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])).parquet(self.path)
+        return self.latest(log)
+
+    def latest(self, log: DataFrame) -> DataFrame:
+        """Per key, the row of the highest batch of ``log``."""
         values = [c for c in self.columns if c not in self.key]
         latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
         return latest.select(*[F.col(k) for k in self.key], *[F.col(f"_row.{v}").alias(v) for v in values]).select(
             *self.columns
         )
 
+    def latest_sql(self, log_table: str) -> str:
+        """SQL text of :meth:`latest` over the catalog table ``log_table``."""
+        values = [c for c in self.columns if c not in self.key]
+        keys = ", ".join(f"`{k}`" for k in self.key)
+        packed = ", ".join(f"`{v}`" for v in values)
+        unpacked = ", ".join(f"_row.`{v}` AS `{v}`" for v in values)
+        return (f"SELECT {keys}, {unpacked} FROM (SELECT {keys}, max_by(struct({packed}), `{BATCH}`) AS _row "
+                f"FROM {log_table} GROUP BY {keys})")
+
     def compact(self, spark: SparkSession, path: str) -> "KeyedTable":
         """Fold the write log into a new table at ``path`` holding one batch."""
         target = KeyedTable(path, self.schema, self.key, self.drop_null_keys)
@@ -119,17 +138,23 @@ class SnapshotTable:
 def register_result_tables(spark: SparkSession, namespace: str, root: str) -> dict[str, KeyedTable]:
     """Create ``namespace`` and (re)create its ``pollution`` and ``traffic`` tables over fresh folders.
 
-    Earlier tables of the same names are dropped from the catalog; their
-    files are left where they are, and the new tables start empty under
-    ``root``.
+    Each result is registered twice: ``<name>_log``, the partitioned write
+    log (every write adds its batch partition), and ``<name>``, a view
+    resolving the log to the current row per key. Earlier tables of the same
+    names are dropped from the catalog; their files are left where they are,
+    and the new tables start empty under ``root``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root}'")
     tables = {"pollution": pollution_table(f"{root}/pollution"), "traffic": traffic_table(f"{root}/traffic")}
     for name, table in tables.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+        log = f"`{namespace}`.`{name}_log`"
+        spark.sql(f"DROP VIEW IF EXISTS `{namespace}`.`{name}`")
+        spark.sql(f"DROP TABLE IF EXISTS {log}")
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
         spark.sql(
-            f"CREATE TABLE `{namespace}`.`{name}` ({ddl}, `{BATCH}` bigint) USING parquet "
+            f"CREATE TABLE {log} ({ddl}, `{BATCH}` bigint) USING parquet "
             f"PARTITIONED BY (`{BATCH}`) LOCATION '{table.path}'"
         )
+        spark.sql(f"CREATE VIEW `{namespace}`.`{name}` AS {table.latest_sql(log)}")
+        table.catalog_log = log
     return tables
