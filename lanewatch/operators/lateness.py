@@ -25,6 +25,14 @@ from pyspark.sql import functions as F
 from lanewatch.session import shared_root
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
+# Input bytes per range slice: slices grow in number, not in size, with the data.
+SLICE_INPUT_BYTES = 256 * 1024 * 1024
+
+
+def slice_count(df: DataFrame, minimum: int) -> int:
+    """Number of range slices for ``df``: its estimated input size over the slice size, at least ``minimum``."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(minimum, -(-size // SLICE_INPUT_BYTES))
 SLIDE_US = 30_000_000
 LENGTH_US = 120_000_000
 
@@ -34,7 +42,7 @@ def arrival_watermarks(readings: DataFrame, t_col: str = "t", delay_seconds: int
     """``readings`` with ``watermark``: the largest earlier-arrived ``t`` minus the delay (null for the first)."""
     spark = readings.sparkSession
     shared_root(spark)
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or slice_count(readings, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = [F.col(c) for c in ARRIVAL_ORDER]
     ranged = readings.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)

@@ -57,8 +57,8 @@ def subscribe(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-        df = reader.load().select(*MESSAGE_COLUMNS)
-        return df.withColumn("timestamp_type", F.col("timestampType")) if "timestampType" in df.columns else df
+        df = reader.load()
+        return df.select(*MESSAGE_COLUMNS[:-1], F.col("timestampType").alias("timestamp_type"))
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -21,7 +21,8 @@ and a replayed batch rewrites the same rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from lanewatch.operators.filters import filter_identified_positions, filter_loca
 from lanewatch.schemas import EMISSIONS, MEASURES, POSITIONS
 from lanewatch.sinks.keyed_table import KeyedTable, SnapshotTable
 
+log = logging.getLogger(__name__)
+
 SLIDING_WATERMARK = "20 seconds"
 
 
@@ -56,7 +59,6 @@ class JobPaths:
 
     checkpoint: str
     quarantine: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 # ---------------------------------------------------------------- aggregates
@@ -101,7 +103,7 @@ def sliding_traffic(messages: DataFrame, spec: WindowSpec = SLIDING_TWO_MINUTES,
 
 def rejected_stream(messages: DataFrame, feed) -> DataFrame:
     """Messages the strict rules reject, with topic, partition, offset, reason and raw value."""
-    flagged = decode_strict_flagged(messages, feed, ["vehicle_id"] if feed is POSITIONS else [],
+    flagged = decode_strict_flagged(messages, feed, [] if feed.strict_id_as_text else ["vehicle_id"],
                                     keep=["topic", "partition", "offset", "timestamp", "value"])
     return flagged.where(F.col("reject").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", F.col("reject").alias("reason"), "value"
@@ -139,15 +141,22 @@ def start_quarantine(messages: DataFrame, feed, path: str, checkpoint: str,
 
 
 def tumbling_pollution_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
-                           trigger: Trigger | None = None) -> list[StreamingQuery]:
-    """Emission topic -> mean pollution per lane and minute, upserted on every micro-batch."""
-    return [start_upserts(tumbling_pollution(messages), table, paths.checkpoint, "update", trigger)]
+                           trigger: Trigger | None = None, watermark: str | None = None) -> list[StreamingQuery]:
+    """Emission topic -> mean pollution per lane and minute, upserted on every micro-batch.
+
+    Without ``watermark`` every window's state is kept, so any late reading
+    revises its window; with one, windows older than it are finalized and
+    their state dropped.
+    """
+    aggregate = tumbling_pollution(messages, watermark=watermark)
+    return [start_upserts(aggregate, table, paths.checkpoint, "update", trigger)]
 
 
 def tumbling_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
-                         trigger: Trigger | None = None) -> list[StreamingQuery]:
+                         trigger: Trigger | None = None, watermark: str | None = None) -> list[StreamingQuery]:
     """Position topic -> sketched distinct vehicles per lane and minute, upserted on every micro-batch."""
-    return [start_upserts(tumbling_traffic(messages), table, paths.checkpoint, "update", trigger)]
+    aggregate = tumbling_traffic(messages, watermark=watermark)
+    return [start_upserts(aggregate, table, paths.checkpoint, "update", trigger)]
 
 
 def sliding_pollution_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
@@ -168,6 +177,15 @@ def sliding_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
     return queries
 
 
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows the query's stateful operators left out as late, over its recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
+    return total
+
+
 def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait until every query has stopped; re-raise the first failure."""
     for q in queries:
@@ -178,3 +196,6 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout_s: flo
         exc = q.exception()
         if exc is not None:
             raise exc
+        dropped = rows_dropped_by_watermark(q)
+        if dropped:
+            log.warning("query %s left out %d late rows", q.name or q.id, dropped)

@@ -46,12 +46,14 @@ def _run(spark, scratch, batches, build, mode):
     q = (build(stream).writeStream.outputMode(mode).option("checkpointLocation", f"{scratch}/cp")
          .foreachBatch(collect).trigger(availableNow=True).start())
     q.awaitTermination()
+    _run.last_query = q
     return sorted(emitted)
 
 
 def test_l1_late_row_dropped_from_closed_windows_only(spark, scratch_dir):
     out = _run(spark, scratch_dir, [[10, 40], [85], [86], [15], [400]], jobs.sliding_traffic, "append")
     assert {(s, c) for _, s, c in out} == {(-90, 1), (-60, 2), (-30, 5), (0, 5), (30, 3), (60, 2)}
+    assert jobs.rows_dropped_by_watermark(_run.last_query) == 2  # row 15 in its two closed windows
 
 
 def test_l2_late_filter_lags_one_batch(spark, scratch_dir):
