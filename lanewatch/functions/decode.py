@@ -28,6 +28,10 @@ from lanewatch.schemas import Feed
 CORRUPT = "_corrupt_record"
 INT_MAX = 2147483647
 
+# Standard JSON only: Spark would otherwise also accept single-quoted strings
+# and NaN / Infinity number tokens, which a JSON sender never writes.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def payload_text(value: str | Column = "value") -> Column:
     """The message value as UTF-8 text."""
@@ -50,7 +54,7 @@ def decode_permissive(
     then skips the rest.
     """
     schema = feed.struct(fields)
-    parsed = F.from_json(payload_text(), schema)
+    parsed = F.from_json(payload_text(), schema, JSON_OPTIONS)
     return messages.select(*_keep_columns(messages, keep), F.inline(F.array(parsed)))
 
 
@@ -73,7 +77,7 @@ def decode_strict_flagged(
     checks_id = "vehicle_id" in feed.names and not feed.strict_id_as_text
     parsed_names = list(wanted) + (["vehicle_id"] if checks_id and "vehicle_id" not in wanted else [])
     text = payload_text()
-    raw = F.from_json(text, _strict_struct(feed, parsed_names), {"columnNameOfCorruptRecord": CORRUPT})
+    raw = F.from_json(text, _strict_struct(feed, parsed_names), {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
     keep_cols = _keep_columns(messages, keep)
     nonempty = messages.where(F.col("value").isNotNull() & (F.length(F.trim(text)) > 0))
     rows = nonempty.select(*keep_cols, F.inline(F.array(raw)))

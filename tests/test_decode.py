@@ -20,6 +20,8 @@ CASES = [
     ('{"vehicle_id":7,"vehicle_co":1.5,"z":1}', (7, None, None), (7, None, None)),
     ("not json", (None, None, None), "bad_json"),
     ('{"vehicle_id":7,"vehicle_lane":"a","vehi', (None, None, None), "bad_json"),
+    ("{'vehicle_id':7,'vehicle_lane':'a'}", (None, None, None), "bad_json"),
+    ('{"vehicle_id":7,"vehicle_lane":"a","vehicle_CO":NaN}', (None, None, None), "bad_json"),
 ]
 
 
