@@ -34,7 +34,7 @@ def decode_emission_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded(spark, tables_dir, EMISSION_TABLE, EMISSIONS)
 
 
-def decode_strict_to_quarantine(spark: SparkSession, messages: DataFrame, feed: Feed, out_dir: str) -> DataFrame:
+def decode_strict_to_quarantine(messages: DataFrame, feed: Feed, out_dir: str) -> DataFrame:
     """Strictly decode ``messages`` once into ``out_dir``; return the accepted rows.
 
     Rejected messages stay in ``out_dir/status=rejected`` with topic,
@@ -49,13 +49,13 @@ def decode_strict_to_quarantine(spark: SparkSession, messages: DataFrame, feed:
 def decode_fcd_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position messages decoded with the strict rules; rejected ones quarantined with partition and offset."""
     msgs = read_message_table(spark, tables_dir, POSITION_TABLE)
-    return decode_strict_to_quarantine(spark, msgs, POSITIONS, work_dir(spark, "decode_fcd_strict"))
+    return decode_strict_to_quarantine(msgs, POSITIONS, work_dir(spark, "decode_fcd_strict"))
 
 
 def decode_emission_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emission messages decoded with the strict rules (id kept as text); rejected ones quarantined."""
     msgs = read_message_table(spark, tables_dir, EMISSION_TABLE)
-    return decode_strict_to_quarantine(spark, msgs, EMISSIONS, work_dir(spark, "decode_emission_strict"))
+    return decode_strict_to_quarantine(msgs, EMISSIONS, work_dir(spark, "decode_emission_strict"))
 
 
 def with_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:

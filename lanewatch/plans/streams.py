@@ -33,20 +33,16 @@ def subscribe_fcd_from_earliest(spark: SparkSession, tables_dir: str) -> DataFra
     writer = stream.writeStream.format("parquet").option("path", out + "/data").option(
         "checkpointLocation", out + "/checkpoint"
     )
-    jobs.await_all(spark, [Trigger().apply(writer).start()])
+    jobs.await_all([Trigger().apply(writer).start()])
     return spark.read.parquet(out + "/data").select(*MESSAGE_COLUMNS[:-1])
 
 
-def _run(spark: SparkSession, queries) -> None:
-    jobs.await_all(spark, queries)
-
-
 def running_updates_pollution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean pollution per lane and minute in update mode without watermark; the last version of each group."""
     root = work_dir(spark, "running-pollution")
     table = pollution_table(root + "/updates", drop_null_keys=False)
     aggregate = jobs.tumbling_pollution(topic_stream(spark, tables_dir, EMISSION_TABLE))
-    _run(spark, [jobs.start_upserts(aggregate, table, root + "/checkpoint", "update")])
+    jobs.await_all([jobs.start_upserts(aggregate, table, root + "/checkpoint", "update")])
     return table.read(spark)
 
 
@@ -55,7 +51,7 @@ def running_updates_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "running-traffic")
     table = traffic_table(root + "/updates", drop_null_keys=False)
     aggregate = jobs.tumbling_traffic(topic_stream(spark, tables_dir, POSITION_TABLE), exact=True)
-    _run(spark, [jobs.start_upserts(aggregate, table, root + "/checkpoint", "update")])
+    jobs.await_all([jobs.start_upserts(aggregate, table, root + "/checkpoint", "update")])
     return table.read(spark)
 
 
@@ -64,7 +60,7 @@ def upsert_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "upserts")
     table = pollution_table(root + "/pollution")
     aggregate = jobs.tumbling_pollution(topic_stream(spark, tables_dir, EMISSION_TABLE))
-    _run(spark, [jobs.start_upserts(aggregate, table, root + "/checkpoint", "update")])
+    jobs.await_all([jobs.start_upserts(aggregate, table, root + "/checkpoint", "update")])
     return table.read(spark)
 
 
@@ -73,7 +69,7 @@ def complete_snapshot_pollution(spark: SparkSession, tables_dir: str) -> DataFra
     root = work_dir(spark, "snapshot")
     table = SnapshotTable(root + "/pollution", POLLUTION_SCHEMA)
     aggregate = jobs.tumbling_pollution(topic_stream(spark, tables_dir, EMISSION_TABLE))
-    _run(spark, [jobs.start_snapshots(aggregate, table, root + "/checkpoint")])
+    jobs.await_all([jobs.start_snapshots(aggregate, table, root + "/checkpoint")])
     return table.read(spark)
 
 
@@ -95,7 +91,7 @@ def _profile(spark: SparkSession, tables_dir: str, profile: str, which: tuple[st
 
 def _single(spark: SparkSession, tables_dir: str, profile: str, which: str) -> DataFrame:
     tables, queries = _profile(spark, tables_dir, profile, (which,))
-    _run(spark, queries)
+    jobs.await_all(queries)
     return tables[which].read(spark)
 
 
@@ -136,7 +132,7 @@ def stacked_tables(pollution: DataFrame, traffic: DataFrame) -> DataFrame:
 
 def _both(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
     tables, queries = _profile(spark, tables_dir, profile, ("pollution", "traffic"))
-    _run(spark, queries)
+    jobs.await_all(queries)
     return stacked_tables(tables["pollution"].read(spark), tables["traffic"].read(spark))
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -186,7 +186,7 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait until every query has stopped; re-raise the first failure."""
     for q in queries:
         if timeout_s is None:

@@ -23,7 +23,7 @@ def test_update_mode_final_versions_equal_batch(spark, sf0001, scratch_dir):
     _topic_in_files(spark, sf0001, "emission_messages", topic)
     table = pollution_table(f"{scratch_dir}/updates", drop_null_keys=False)
     aggregate = jobs.tumbling_pollution(subscribe(spark, topic, max_files_per_trigger=1))
-    jobs.await_all(spark, [jobs.start_upserts(aggregate, table, f"{scratch_dir}/cp", "update")])
+    jobs.await_all([jobs.start_upserts(aggregate, table, f"{scratch_dir}/cp", "update")])
     assert len(list((__import__("pathlib").Path(table.path)).glob("batch_id=*"))) >= 5
     assert same_multiset(rows_of(table.read(spark)), rows_of(aggregates.lane_pollution_mean(spark, sf0001)))
 
@@ -33,7 +33,7 @@ def test_complete_mode_last_snapshot_equals_batch(spark, sf0001, scratch_dir):
     _topic_in_files(spark, sf0001, "emission_messages", topic)
     table = SnapshotTable(f"{scratch_dir}/snap", POLLUTION_SCHEMA)
     aggregate = jobs.tumbling_pollution(subscribe(spark, topic, max_files_per_trigger=2))
-    jobs.await_all(spark, [jobs.start_snapshots(aggregate, table, f"{scratch_dir}/cp")])
+    jobs.await_all([jobs.start_snapshots(aggregate, table, f"{scratch_dir}/cp")])
     assert same_multiset(rows_of(table.read(spark)), rows_of(aggregates.lane_pollution_mean(spark, sf0001)))
 
 
@@ -44,7 +44,7 @@ def test_exact_distinct_in_update_mode_equals_batch(spark, sf0001, scratch_dir):
 
     table = traffic_table(f"{scratch_dir}/updates", drop_null_keys=False)
     aggregate = jobs.tumbling_traffic(subscribe(spark, topic, max_files_per_trigger=1), exact=True)
-    jobs.await_all(spark, [jobs.start_upserts(aggregate, table, f"{scratch_dir}/cp", "update")])
+    jobs.await_all([jobs.start_upserts(aggregate, table, f"{scratch_dir}/cp", "update")])
     assert same_multiset(rows_of(table.read(spark)), rows_of(aggregates.lane_distinct_vehicles(spark, sf0001)))
 
 
