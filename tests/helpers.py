@@ -11,7 +11,7 @@ TABLES = ["fcd_messages", "emission_messages", "fcd_trace", "emission_trace", "o
 
 def norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else v
     if hasattr(v, "timestamp"):
         return round(v.timestamp(), 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -33,5 +33,21 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(norm(x) for x in r) for r in cur.fetchall()]
 
 
+def _coarse(row: tuple) -> str:
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
 def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(map(repr, a)) == sorted(map(repr, b))
+    """Equal as multisets; doubles may differ by summation order (relative 1e-9)."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(sorted(a, key=_coarse), sorted(b, key=_coarse)):
+        if len(ra) != len(rb) or not all(_close(x, y) for x, y in zip(ra, rb)):
+            return False
+    return True
