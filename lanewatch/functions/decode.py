@@ -112,8 +112,12 @@ def decode_strict(
 
 
 def rejected_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Messages the strict rules reject, with topic, partition, offset, reason and raw value."""
-    flagged = decode_strict_flagged(messages, feed, keep=["topic", "partition", "offset", "timestamp", "value"])
+    """Messages the strict rules reject, with topic, partition, offset, reason and raw value.
+
+    Only the fields that can reject a message are parsed.
+    """
+    fields = [] if feed.strict_id_as_text or "vehicle_id" not in feed.names else ["vehicle_id"]
+    flagged = decode_strict_flagged(messages, feed, fields, keep=["topic", "partition", "offset", "timestamp", "value"])
     return flagged.where(F.col("reject").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", F.col("reject").alias("reason"), "value"
     )

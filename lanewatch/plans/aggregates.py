@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.functions.decode import decode_permissive, decode_strict, event_time
-from lanewatch.functions.windows import SLIDING_TWO_MINUTES, TUMBLING_MINUTE, WindowSpec
+from lanewatch.functions.windows import SLIDING_TWO_MINUTES, TUMBLING_MINUTE, WindowSpec, assign_windows
 from lanewatch.operators import aggregates as agg
 from lanewatch.operators.filters import filter_identified_positions, filter_located_emissions
 from lanewatch.schemas import EMISSIONS, MEASURES, POSITIONS
@@ -107,20 +107,13 @@ def tumbling_lane_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each position message with a payload time, in its 60 s tumbling window and lane."""
     msgs = read_message_table(spark, tables_dir, POSITION_TABLE)
     rows = decode_permissive(msgs, POSITIONS, ["timestep_time", "vehicle_lane"], keep=["partition", "offset"])
-    rows = rows.withColumn("t", event_time("timestep_time"))
-    w = TUMBLING_MINUTE.column("t")
-    return rows.where(F.col("t").isNotNull()).select(
-        "partition", "offset", F.col("vehicle_lane").alias("laneId"),
-        w.start.alias("window_start"), w.end.alias("window_end"),
-    )
+    placed = assign_windows(rows.withColumn("t", event_time("timestep_time")), "t", TUMBLING_MINUTE)
+    return placed.select("partition", "offset", "laneId", "window_start", "window_end")
 
 
 def sliding_lane_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each position message in its four 2 min windows sliding 30 s on send time."""
     msgs = read_message_table(spark, tables_dir, POSITION_TABLE)
     rows = decode_permissive(msgs, POSITIONS, ["vehicle_lane"], keep=["partition", "offset", "timestamp"])
-    w = SLIDING_TWO_MINUTES.column("timestamp")
-    return rows.select(
-        "partition", "offset", F.col("vehicle_lane").alias("laneId"),
-        w.start.alias("window_start"), w.end.alias("window_end"),
-    )
+    placed = assign_windows(rows, "timestamp", SLIDING_TWO_MINUTES)
+    return placed.select("partition", "offset", "laneId", "window_start", "window_end")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewatch.functions.decode import decode_permissive, decode_strict_flagged, event_time
+from lanewatch.functions.decode import decode_permissive, decode_strict_flagged, event_time, rejected_messages
 from lanewatch.functions.windows import SLIDING_TWO_MINUTES, TUMBLING_MINUTE, WindowSpec
 from lanewatch.operators import aggregates as agg
 from lanewatch.operators.filters import filter_identified_positions, filter_located_emissions
@@ -101,15 +101,6 @@ def sliding_traffic(messages: DataFrame, spec: WindowSpec = SLIDING_TWO_MINUTES,
     return agg.lane_reading_count(rows, "t", spec)
 
 
-def rejected_stream(messages: DataFrame, feed) -> DataFrame:
-    """Messages the strict rules reject, with topic, partition, offset, reason and raw value."""
-    flagged = decode_strict_flagged(messages, feed, [] if feed.strict_id_as_text else ["vehicle_id"],
-                                    keep=["topic", "partition", "offset", "timestamp", "value"])
-    return flagged.where(F.col("reject").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", F.col("reject").alias("reason"), "value"
-    )
-
-
 # ---------------------------------------------------------------- starting
 
 
@@ -134,7 +125,7 @@ def start_quarantine(messages: DataFrame, feed, path: str, checkpoint: str,
                      trigger: Trigger | None = None) -> StreamingQuery:
     """Append rejected messages to a parquet folder (exactly once, through the file sink's log)."""
     writer = (
-        rejected_stream(messages, feed).writeStream.format("parquet")
+        rejected_messages(messages, feed).writeStream.format("parquet")
         .option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
     )
     return (trigger or Trigger()).apply(writer).start()
