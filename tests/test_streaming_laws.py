@@ -71,3 +71,16 @@ def test_stacked_profile_tables_keep_both(spark, sf0001):
 def test_cli_lists_every_plan_query():
     names = available_queries()
     assert {"lane_pollution_mean", "run_sliding_profile", "late_readings_report"} <= set(names)
+
+
+def test_replaying_the_same_input_leaves_the_table_unchanged(spark, sf0001, scratch_dir):
+    from lanewatch.sinks.keyed_table import traffic_table
+
+    table = traffic_table(f"{scratch_dir}/traffic")
+    for run in ("first", "again"):
+        stream = streams.topic_stream(spark, sf0001, "fcd_messages")
+        jobs.await_all(jobs.sliding_traffic_job(stream, table, jobs.JobPaths(f"{scratch_dir}/cp-{run}")))
+        if run == "first":
+            before = rows_of(table.read(spark))
+    after = rows_of(table.read(spark))
+    assert len(before) > 0 and same_multiset(before, after)
