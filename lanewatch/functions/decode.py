@@ -123,7 +123,17 @@ def rejected_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+# Seconds of 0001-01-01 00:00:00 and of 9999-12-31 23:59:59 UTC: the range of times a reading can carry.
+FIRST_SECOND = -62135596800
+LAST_SECOND = 253402300799
+
+
 def event_time(seconds: str | Column = "timestep_time") -> Column:
-    """Timestamp of ``seconds`` after 1970-01-01 00:00 UTC, fractions kept."""
+    """Timestamp of ``seconds`` after 1970-01-01 00:00 UTC, fractions kept.
+
+    A time outside years 1 to 9999 (or NaN) is no usable time and gives null,
+    so the reading is left out like one without a time.
+    """
     col = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_seconds(col)
+    usable = (col >= F.lit(FIRST_SECOND)) & (col <= F.lit(LAST_SECOND))
+    return F.when(usable, F.timestamp_seconds(col))

@@ -55,3 +55,11 @@ def test_strict_text_id_keeps_the_json_text(messages):
     got = {r["offset"]: r["vehicle_id"] for r in decode_strict_flagged(messages, TEXT_ID, keep=["offset"]).collect()
            if r["reject"] is None}
     assert got[0] == "7" and got[4] == "7.5" and got[5] == "veh1" and got[1] is None
+
+
+def test_unusable_times_are_null(spark):
+    from lanewatch.functions.decode import event_time
+
+    df = spark.createDataFrame([(12.5,), (1e20,), (-1e20,), (float("nan"),), (None,)], "t double")
+    got = [r[0] for r in df.select(event_time("t")).collect()]
+    assert str(got[0]) == "1970-01-01 00:00:12.500000" and got[1:] == [None, None, None, None]
