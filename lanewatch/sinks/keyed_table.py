@@ -8,8 +8,10 @@ null fields included, as with a key-value store's upsert. Rows with a null
 key field are never written, as a key-value store would refuse them.
 
 Reading is one aggregation keyed on the table key (``max_by`` over the
-whole row struct), so it scales with the table, not with the number of
-writes; :meth:`KeyedTable.compact` folds the log into one new table.
+whole row struct). :meth:`KeyedTable.compact` stores the resolved table as
+of batch N as a snapshot beside the log; reads then start from the latest
+snapshot and scan only the batches after it, so a long-running job's reads
+stay proportional to the table, not to its whole history.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ class KeyedTable:
     key: list[str] = field(default_factory=lambda: list(RESULT_KEY))
     drop_null_keys: bool = True
     catalog_log: str | None = None
+    compact_every: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -51,6 +54,8 @@ class KeyedTable:
             rows.sparkSession.sql(
                 f"ALTER TABLE {self.catalog_log} ADD IF NOT EXISTS PARTITION ({BATCH}={int(batch_id)}) LOCATION '{folder}'"
             )
+        if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(rows.sparkSession, upto=int(batch_id))
 
     def foreach_batch(self):
         """A ``foreachBatch`` function that upserts each micro-batch."""
@@ -60,19 +65,53 @@ class KeyedTable:
 
         return write
 
+    @property
+    def snapshot_root(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _fs(self, spark: SparkSession, path: str):
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
     def exists(self, spark: SparkSession) -> bool:
-        jvm = spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        fs, hpath = self._fs(spark, self.path)
         return fs.exists(hpath)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: per key, the row of the last write."""
+    def _numbered(self, spark: SparkSession, path: str, prefix: str) -> list[int]:
+        """Numbers of the ``prefix=N`` folders under ``path`` (one per write or snapshot, not per row)."""
+        fs, hpath = self._fs(spark, path)
+        if not fs.exists(hpath):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{prefix}="))
+
+    def _log(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])).parquet(self.path)
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current table (or the table as of batch ``upto``): per key, the row of the last write."""
         if not self.exists(spark):
             return spark.createDataFrame([], self.schema)
-        log = spark.read.schema(T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])).parquet(self.path)
+        log = self._log(spark)
+        if upto is not None:
+            log = log.where(F.col(BATCH) <= upto)
+        bases = [n for n in self._numbered(spark, self.snapshot_root, "upto") if upto is None or n <= upto]
+        if bases:
+            base = bases[-1]
+            snapshot = spark.read.schema(self.schema).parquet(f"{self.snapshot_root}/upto={base:012d}")
+            log = snapshot.withColumn(BATCH, F.lit(base).cast("long")).unionByName(log.where(F.col(BATCH) > base))
         return self.latest(log)
 
+    def compact(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        """Store the table as of batch ``upto`` (default: the last written) as a snapshot; return that batch."""
+        batches = self._numbered(spark, self.path, BATCH)
+        if upto is None:
+            upto = batches[-1] if batches else None
+        if upto is None:
+            return None
+        self.read(spark, upto).write.mode("overwrite").parquet(f"{self.snapshot_root}/upto={int(upto):012d}")
+        return upto
+
     def latest(self, log: DataFrame) -> DataFrame:
         """Per key, the row of the highest batch of ``log``."""
         values = [c for c in self.columns if c not in self.key]
@@ -90,12 +129,6 @@ class KeyedTable:
         return (f"SELECT {keys}, {unpacked} FROM (SELECT {keys}, max_by(struct({packed}), `{BATCH}`) AS _row "
                 f"FROM {log_table} GROUP BY {keys})")
 
-    def compact(self, spark: SparkSession, path: str) -> "KeyedTable":
-        """Fold the write log into a new table at ``path`` holding one batch."""
-        target = KeyedTable(path, self.schema, self.key, self.drop_null_keys)
-        target.write_batch(self.read(spark), 0)
-        return target
-
 
 def pollution_table(path: str, drop_null_keys: bool = True) -> KeyedTable:
     return KeyedTable(path, POLLUTION_SCHEMA, drop_null_keys=drop_null_keys)
@@ -135,12 +168,14 @@ class SnapshotTable:
         return spark.read.schema(self.schema).parquet(f"{self.path}/{batches[-1]}")
 
 
-def register_result_tables(spark: SparkSession, namespace: str, root: str) -> dict[str, KeyedTable]:
+def register_result_tables(spark: SparkSession, namespace: str, root: str,
+                           compact_every: int | None = None) -> dict[str, KeyedTable]:
     """Create ``namespace`` and (re)create its ``pollution`` and ``traffic`` tables over fresh folders.
 
     Each result is registered twice: ``<name>_log``, the partitioned write
     log (every write adds its batch partition), and ``<name>``, a view
-    resolving the log to the current row per key. Earlier tables of the same
+    resolving the log to the current row per key; ``compact_every`` batches a
+    snapshot is stored to keep reads short. Earlier tables of the same
     names are dropped from the catalog; their files are left where they are,
     and the new tables start empty under ``root``.
     """
@@ -157,4 +192,5 @@ def register_result_tables(spark: SparkSession, namespace: str, root: str) -> di
         )
         spark.sql(f"CREATE VIEW `{namespace}`.`{name}` AS {table.latest_sql(log)}")
         table.catalog_log = log
+        table.compact_every = compact_every
     return tables

@@ -88,3 +88,23 @@ def test_json_encoding_round_trips(spark, rows):
     for r in back:
         assert tuple(r["line"]) == tuple(r[n] for n in POSITIONS.names)
         assert list(json.loads(bytes(packed.first()["value"]))) == POSITIONS.names
+
+
+@SETTINGS
+@given(updates, st.integers(1, 4), st.integers(1, 3))
+def test_compacted_keyed_table_reads_the_same(spark, tmp_path_factory, rows, per_batch, every):
+    plain = KeyedTable(str(tmp_path_factory.mktemp("plain")), TRAFFIC_SCHEMA)
+    compacted = KeyedTable(str(tmp_path_factory.mktemp("compacted")), TRAFFIC_SCHEMA, compact_every=every)
+    batches = [rows[i:i + per_batch] for i in range(0, len(rows), per_batch)]
+    for batch_id, batch in enumerate(batches):
+        dedup = {(m, lane): c for m, lane, c in batch}
+        df = spark.createDataFrame([(_epoch(60 * m), lane, c) for (m, lane), c in dedup.items()], TRAFFIC_SCHEMA)
+        plain.write_batch(df, batch_id)
+        compacted.write_batch(df, batch_id)
+    def key(r):
+        return (r["date"], r["laneId"])
+
+    assert sorted(plain.read(spark).collect(), key=key) == sorted(compacted.read(spark).collect(), key=key)
+    if batches:
+        middle = len(batches) // 2
+        assert sorted(plain.read(spark, middle).collect(), key=key) == sorted(compacted.read(spark, middle).collect(), key=key)
