@@ -132,21 +132,23 @@ def start_quarantine(messages: DataFrame, feed, path: str, checkpoint: str,
 
 
 def tumbling_pollution_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
-                           trigger: Trigger | None = None, watermark: str | None = None) -> list[StreamingQuery]:
-    """Emission topic -> mean pollution per lane and minute, upserted on every micro-batch.
+                           trigger: Trigger | None = None, watermark: str | None = None,
+                           window: WindowSpec = TUMBLING_MINUTE) -> list[StreamingQuery]:
+    """Emission topic -> mean pollution per lane and window (a minute by default), upserted on every micro-batch.
 
     Without ``watermark`` every window's state is kept, so any late reading
     revises its window; with one, windows older than it are finalized and
     their state dropped.
     """
-    aggregate = tumbling_pollution(messages, watermark=watermark)
+    aggregate = tumbling_pollution(messages, window, watermark=watermark)
     return [start_upserts(aggregate, table, paths.checkpoint, "update", trigger)]
 
 
 def tumbling_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
-                         trigger: Trigger | None = None, watermark: str | None = None) -> list[StreamingQuery]:
-    """Position topic -> sketched distinct vehicles per lane and minute, upserted on every micro-batch."""
-    aggregate = tumbling_traffic(messages, watermark=watermark)
+                         trigger: Trigger | None = None, watermark: str | None = None,
+                         window: WindowSpec = TUMBLING_MINUTE) -> list[StreamingQuery]:
+    """Position topic -> sketched distinct vehicles per lane and window (a minute by default), upserted per micro-batch."""
+    aggregate = tumbling_traffic(messages, window, watermark=watermark)
     return [start_upserts(aggregate, table, paths.checkpoint, "update", trigger)]
 
 

@@ -84,3 +84,17 @@ def test_replaying_the_same_input_leaves_the_table_unchanged(spark, sf0001, scra
             before = rows_of(table.read(spark))
     after = rows_of(table.read(spark))
     assert len(before) > 0 and same_multiset(before, after)
+
+
+def test_tumbling_window_length_is_a_parameter(spark, sf0001, scratch_dir):
+    from lanewatch.functions.windows import WindowSpec
+    from lanewatch.operators import aggregates as agg
+
+    table = pollution_table(f"{scratch_dir}/pollution")
+    stream = streams.topic_stream(spark, sf0001, "emission_messages")
+    jobs.await_all(jobs.tumbling_pollution_job(stream, table, jobs.JobPaths(f"{scratch_dir}/cp"),
+                                               window=WindowSpec("5 minutes")))
+    readings = aggregates.emission_readings_on_payload_time(spark, sf0001)
+    expected = agg.lane_measures(readings, "t", WindowSpec("5 minutes"), "mean").where(F.col("laneId").isNotNull())
+    assert same_multiset(rows_of(table.read(spark)), rows_of(expected))
+    assert all(r["date"].minute % 5 == 0 for r in table.read(spark).select("date").collect())
