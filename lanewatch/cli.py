@@ -24,8 +24,10 @@ def available_queries() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params[:2]]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names == ["spark", "tables_dir"] and rest_optional:
                 out[name] = fn
     return out
 

@@ -34,7 +34,7 @@ def subscribe_fcd_from_earliest(spark: SparkSession, tables_dir: str) -> DataFra
         "checkpointLocation", out + "/checkpoint"
     )
     jobs.await_all([Trigger().apply(writer).start()])
-    return spark.read.parquet(out + "/data").select(*MESSAGE_COLUMNS[:-1])
+    return spark.read.schema(stream.schema).parquet(out + "/data").select(*MESSAGE_COLUMNS[:-1])
 
 
 def running_updates_pollution(spark: SparkSession, tables_dir: str) -> DataFrame:
