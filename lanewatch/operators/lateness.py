@@ -27,14 +27,15 @@ from lanewatch.session import shared_root
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 # Input bytes per range slice: slices grow in number, not in size, with the data.
 SLICE_INPUT_BYTES = 256 * 1024 * 1024
+# Sliding windows: 30 s apart, 2 min long, in microseconds.
+SLIDE_US = 30_000_000
+LENGTH_US = 120_000_000
 
 
 def slice_count(df: DataFrame, minimum: int) -> int:
     """Number of range slices for ``df``: its estimated input size over the slice size, at least ``minimum``."""
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return max(minimum, -(-size // SLICE_INPUT_BYTES))
-SLIDE_US = 30_000_000
-LENGTH_US = 120_000_000
 
 
 def arrival_watermarks(readings: DataFrame, t_col: str = "t", delay_seconds: int = 20,

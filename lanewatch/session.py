@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Fallback folders of local-mode sessions without spark.checkpoint.dir, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 # Settings the jobs are written for: UTC session time, adaptive execution
 # (coalescing small shuffle partitions and splitting skewed ones at run time)
 # and no UI server.
@@ -48,11 +51,11 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getCheckpointDir()
+        root = _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="lanewatch-")
+        root = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="lanewatch-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
