@@ -44,7 +44,7 @@ def message_defects(messages: DataFrame) -> DataFrame:
     return rows.select(
         "topic",
         "partition",
-        F.when(F.col("value").isNotNull(), F.sha2(F.col("value"), 256)).alias("digest"),
+        F.when(F.col("value").isNotNull(), F.unhex(F.sha2(F.col("value"), 256))).alias("digest"),
         flag(empty).alias("null_payload"),
         flag(~empty & ~valid).alias("bad_json"),
         flag(valid & ~time_ok).alias("missing_time"),
