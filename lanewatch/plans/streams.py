@@ -74,19 +74,24 @@ def complete_snapshot_pollution(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _profile(spark: SparkSession, tables_dir: str, profile: str, which: tuple[str, ...]):
-    """Start the jobs of one profile in its own namespace; return (tables, queries)."""
+    """Start the jobs of one profile in its own namespace, side by side; return (tables, queries)."""
     root = work_dir(spark, profile)
     tables = register_result_tables(spark, f"lanes_{profile}", root + "/tables")
-    queries = []
-    if "pollution" in which:
-        stream = topic_stream(spark, tables_dir, EMISSION_TABLE)
-        job = jobs.tumbling_pollution_job if profile == "tumbling" else jobs.sliding_pollution_job
-        queries += job(stream, tables["pollution"], JobPaths(root + "/checkpoint-pollution", root + "/quarantine-pollution"))
-    if "traffic" in which:
-        stream = topic_stream(spark, tables_dir, POSITION_TABLE)
-        job = jobs.tumbling_traffic_job if profile == "tumbling" else jobs.sliding_traffic_job
-        queries += job(stream, tables["traffic"], JobPaths(root + "/checkpoint-traffic", root + "/quarantine-traffic"))
-    return tables, queries
+    sources = {"pollution": EMISSION_TABLE, "traffic": POSITION_TABLE}
+    if profile == "tumbling":
+        starters = {"pollution": jobs.tumbling_pollution_job, "traffic": jobs.tumbling_traffic_job}
+        queries = []
+        for name in which:
+            stream = topic_stream(spark, tables_dir, sources[name])
+            queries += starters[name](stream, tables[name], JobPaths(f"{root}/checkpoint-{name}"))
+        return tables, queries
+    sliding = {"pollution": jobs.SLIDING_POLLUTION, "traffic": jobs.SLIDING_TRAFFIC}
+    runs = [
+        (sliding[name], topic_stream(spark, tables_dir, sources[name]), tables[name],
+         JobPaths(f"{root}/checkpoint-{name}", f"{root}/decoded-{name}"))
+        for name in which
+    ]
+    return tables, jobs.run_sliding_jobs(runs)
 
 
 def _single(spark: SparkSession, tables_dir: str, profile: str, which: str) -> DataFrame:

@@ -6,12 +6,15 @@
   revises its old window (state is kept for all windows unless a watermark
   is given). Pollution is the mean of the six measures; traffic the
   sketched number of distinct vehicles.
-* **sliding profile** -- strict decoding (rejected messages go to a
-  quarantine stream), event time = send time, 2 min windows sliding 30 s, a
-  20 s watermark and ``append`` output: each window is written once, when the
-  watermark passes its end, and its state is then dropped. Pollution is the
-  total of the six measures over located readings; traffic the number of
-  identified readings.
+* **sliding profile** -- strict decoding, event time = send time, 2 min
+  windows sliding 30 s, a 20 s watermark and ``append`` output: each window
+  is written once, when the watermark passes its end, and its state is then
+  dropped. Pollution is the total of the six measures over located readings;
+  traffic the number of identified readings. With a decoded folder the job
+  runs in two hops: a decode stream parses each message once into that
+  folder (``status=rejected`` is the quarantine, with the raw payload) and
+  the watermarked aggregate streams from the accepted rows, so the payloads
+  are parsed once, not once per consumer.
 
 Every job reads a topic through :func:`lanewatch.sources.messages.subscribe`,
 keeps its own checkpoint folder, and writes a keyed table through
@@ -24,15 +27,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewatch.functions.decode import decode_permissive, decode_strict_flagged, event_time, rejected_messages
+from lanewatch.functions.decode import decode_permissive, decode_strict_flagged, event_time
 from lanewatch.functions.windows import SLIDING_TWO_MINUTES, TUMBLING_MINUTE, WindowSpec
 from lanewatch.operators import aggregates as agg
 from lanewatch.operators.filters import filter_identified_positions, filter_located_emissions
-from lanewatch.schemas import EMISSIONS, MEASURES, POSITIONS
+from lanewatch.schemas import EMISSIONS, MEASURES, MESSAGE_SCHEMA, POSITIONS, Feed
 from lanewatch.sinks.keyed_table import KeyedTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -55,10 +61,15 @@ class Trigger:
 
 @dataclass
 class JobPaths:
-    """Where a job keeps its checkpoint and, for strict decoding, its quarantine."""
+    """Where a job keeps its checkpoint and, for strict decoding, its decoded rows.
+
+    ``decoded`` holds one row per non-empty message, partitioned by
+    ``status``: the accepted rows feed the aggregate, the rejected ones are
+    the quarantine.
+    """
 
     checkpoint: str
-    quarantine: str | None = None
+    decoded: str | None = None
 
 
 # ---------------------------------------------------------------- aggregates
@@ -83,21 +94,36 @@ def tumbling_traffic(messages: DataFrame, spec: WindowSpec = TUMBLING_MINUTE, ex
     return agg.lane_distinct_vehicles(rows, "t", spec, exact=exact, streaming=True)
 
 
+POLLUTION_FIELDS = ("vehicle_lane", *MEASURES)
+TRAFFIC_FIELDS = ("vehicle_id", "vehicle_lane")
+
+
+def _accepted(messages: DataFrame, feed: Feed, fields: tuple[str, ...], decoded: bool) -> DataFrame:
+    if decoded:
+        return messages
+    flagged = decode_strict_flagged(messages, feed, list(fields), keep=["timestamp"])
+    return flagged.where(F.col("reject").isNull())
+
+
 def sliding_pollution(messages: DataFrame, spec: WindowSpec = SLIDING_TWO_MINUTES,
-                      watermark: str = SLIDING_WATERMARK) -> DataFrame:
-    """Total of the six measures per located lane and send-time window, closed by the watermark."""
-    flagged = decode_strict_flagged(messages, EMISSIONS, ["vehicle_lane", *MEASURES], keep=["timestamp"])
-    rows = filter_located_emissions(flagged.where(F.col("reject").isNull()))
-    rows = rows.withColumnRenamed("timestamp", "t").withWatermark("t", watermark)
+                      watermark: str = SLIDING_WATERMARK, decoded: bool = False) -> DataFrame:
+    """Total of the six measures per located lane and send-time window, closed by the watermark.
+
+    ``messages`` are raw message records, or (``decoded``) accepted rows of a decode stream.
+    """
+    rows = filter_located_emissions(_accepted(messages, EMISSIONS, POLLUTION_FIELDS, decoded))
+    rows = rows.select(F.col("timestamp").alias("t"), *POLLUTION_FIELDS).withWatermark("t", watermark)
     return agg.lane_measures(rows, "t", spec, "sum")
 
 
 def sliding_traffic(messages: DataFrame, spec: WindowSpec = SLIDING_TWO_MINUTES,
-                    watermark: str = SLIDING_WATERMARK) -> DataFrame:
-    """Identified readings per lane and send-time window, closed by the watermark."""
-    flagged = decode_strict_flagged(messages, POSITIONS, ["vehicle_id", "vehicle_lane"], keep=["timestamp"])
-    rows = filter_identified_positions(flagged.where(F.col("reject").isNull()))
-    rows = rows.withColumnRenamed("timestamp", "t").withWatermark("t", watermark)
+                    watermark: str = SLIDING_WATERMARK, decoded: bool = False) -> DataFrame:
+    """Identified readings per lane and send-time window, closed by the watermark.
+
+    ``messages`` are raw message records, or (``decoded``) accepted rows of a decode stream.
+    """
+    rows = filter_identified_positions(_accepted(messages, POSITIONS, TRAFFIC_FIELDS, decoded))
+    rows = rows.select(F.col("timestamp").alias("t"), *TRAFFIC_FIELDS).withWatermark("t", watermark)
     return agg.lane_reading_count(rows, "t", spec)
 
 
@@ -121,16 +147,75 @@ def start_snapshots(aggregate: DataFrame, table: SnapshotTable, checkpoint: str,
     return (trigger or Trigger()).apply(writer.foreachBatch(table.foreach_batch())).start()
 
 
-def start_quarantine(messages: DataFrame, feed, path: str, checkpoint: str,
-                     trigger: Trigger | None = None) -> StreamingQuery:
-    """Append rejected messages to a parquet folder (exactly once, through the file sink's log)."""
+def start_decode(messages: DataFrame, feed: Feed, fields: list[str], folder: str, checkpoint: str,
+                 trigger: Trigger | None = None) -> StreamingQuery:
+    """Decode each message once, strictly, into ``folder`` (file sink: exactly once across restarts).
+
+    Rows are partitioned by ``status``; rejected rows keep topic, partition,
+    offset, reason and the raw payload.
+    """
+    flagged = decode_strict_flagged(messages, feed, fields, keep=["topic", "partition", "offset", "timestamp", "value"])
+    rows = flagged.select(
+        *[c for c in flagged.columns if c != "value"],
+        F.when(F.col("reject").isNotNull(), F.col("value")).alias("value"),
+        F.when(F.col("reject").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+    )
     writer = (
-        rejected_messages(messages, feed).writeStream.format("parquet")
-        .option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
+        rows.writeStream.format("parquet").partitionBy("status")
+        .option("path", folder).option("checkpointLocation", checkpoint).outputMode("append")
     )
     return (trigger or Trigger()).apply(writer).start()
 
 
+def decoded_readings(spark: SparkSession, feed: Feed, fields: list[str], folder: str) -> DataFrame:
+    """The accepted rows of a decode folder as a stream, in the order the decode stream wrote them."""
+    empty = spark.createDataFrame([], MESSAGE_SCHEMA)
+    schema = decode_strict_flagged(empty, feed, fields, keep=["topic", "partition", "offset", "timestamp", "value"]).schema
+    schema = T.StructType(schema.fields + [T.StructField("status", T.StringType())])
+    rows = spark.readStream.schema(schema).parquet(folder)
+    return rows.where(F.col("status") == "accepted").drop("status", "reject", "value")
+
+
+@dataclass(frozen=True)
+class SlidingProfileJob:
+    """One sliding-profile job: which feed, which fields it decodes, and how it aggregates them."""
+
+    feed: Feed
+    fields: tuple[str, ...]
+    aggregate: Callable[[DataFrame], DataFrame]
+
+    def direct(self, messages: DataFrame) -> DataFrame:
+        return self.aggregate(messages, decoded=False)
+
+    def from_decoded(self, spark: SparkSession, folder: str) -> DataFrame:
+        return self.aggregate(decoded_readings(spark, self.feed, list(self.fields), folder), decoded=True)
+
+
+def run_sliding_jobs(runs: list[tuple[SlidingProfileJob, DataFrame, KeyedTable, JobPaths]],
+                     trigger: Trigger | None = None) -> list[StreamingQuery]:
+    """Start sliding-profile jobs side by side.
+
+    Jobs with a decoded folder run in two hops: every decode stream starts
+    first; when the trigger drains the input and stops, the aggregates start
+    once the decode streams are done, so they see everything decoded.
+    """
+    trigger = trigger or Trigger()
+    decoders, aggregates = [], []
+    for job, messages, table, paths in runs:
+        if paths.decoded:
+            decoders.append(start_decode(messages, job.feed, list(job.fields), paths.decoded,
+                                         paths.checkpoint + "-decode", trigger))
+    if trigger.available_now:
+        await_all(decoders)
+    for job, messages, table, paths in runs:
+        if paths.decoded:
+            aggregate = job.from_decoded(messages.sparkSession, paths.decoded)
+        else:
+            aggregate = job.direct(messages)
+        aggregates.append(start_upserts(aggregate, table, paths.checkpoint, "append", trigger))
+    return decoders + aggregates
+
+
 def tumbling_pollution_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
                            trigger: Trigger | None = None, watermark: str | None = None,
                            window: WindowSpec = TUMBLING_MINUTE) -> list[StreamingQuery]:
@@ -152,22 +237,20 @@ def tumbling_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths
     return [start_upserts(aggregate, table, paths.checkpoint, "update", trigger)]
 
 
+SLIDING_POLLUTION = SlidingProfileJob(EMISSIONS, POLLUTION_FIELDS, sliding_pollution)
+SLIDING_TRAFFIC = SlidingProfileJob(POSITIONS, TRAFFIC_FIELDS, sliding_traffic)
+
+
 def sliding_pollution_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
                           trigger: Trigger | None = None) -> list[StreamingQuery]:
     """Emission topic -> pollution totals per closed sliding window, each written once; rejects quarantined."""
-    queries = [start_upserts(sliding_pollution(messages), table, paths.checkpoint, "append", trigger)]
-    if paths.quarantine:
-        queries.append(start_quarantine(messages, EMISSIONS, paths.quarantine, paths.checkpoint + "-quarantine", trigger))
-    return queries
+    return run_sliding_jobs([(SLIDING_POLLUTION, messages, table, paths)], trigger)
 
 
 def sliding_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
                         trigger: Trigger | None = None) -> list[StreamingQuery]:
     """Position topic -> reading counts per closed sliding window, each written once; rejects quarantined."""
-    queries = [start_upserts(sliding_traffic(messages), table, paths.checkpoint, "append", trigger)]
-    if paths.quarantine:
-        queries.append(start_quarantine(messages, POSITIONS, paths.quarantine, paths.checkpoint + "-quarantine", trigger))
-    return queries
+    return run_sliding_jobs([(SLIDING_TRAFFIC, messages, table, paths)], trigger)
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
