@@ -40,11 +40,13 @@ def subscribe(
     file_glob: str | None = None,
     kafka_servers: str | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Unbounded read of one topic, all message columns kept; keys are carried, not interpreted.
 
     With ``kafka_servers`` this is the Kafka source (``starting`` is passed as
-    ``startingOffsets``). Otherwise ``source`` is a topic folder (or a folder
+    ``startingOffsets``; ``min_partitions`` splits busy topic partitions over
+    more tasks, as one constant message key puts a whole feed in one). Otherwise ``source`` is a topic folder (or a folder
     of tables narrowed with ``file_glob``) read from its earliest file;
     ``starting='latest'`` is served by :func:`from_latest_offsets`.
     """
@@ -57,6 +59,8 @@ def subscribe(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         df = reader.load()
         return df.select(*MESSAGE_COLUMNS[:-1], F.col("timestampType").alias("timestamp_type"))
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
