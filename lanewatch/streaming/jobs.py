@@ -176,6 +176,12 @@ def decoded_readings(spark: SparkSession, feed: Feed, fields: list[str], folder:
     return rows.where(F.col("status") == "accepted").drop("status", "reject", "value")
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` so a stream reading it can start before anything is written there."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 @dataclass(frozen=True)
 class SlidingProfileJob:
     """One sliding-profile job: which feed, which fields it decodes, and how it aggregates them."""
@@ -203,6 +209,7 @@ def run_sliding_jobs(runs: list[tuple[SlidingProfileJob, DataFrame, KeyedTable,
     decoders, aggregates = [], []
     for job, messages, table, paths in runs:
         if paths.decoded:
+            _make_folder(messages.sparkSession, paths.decoded)
             decoders.append(start_decode(messages, job.feed, list(job.fields), paths.decoded,
                                          paths.checkpoint + "-decode", trigger))
     if trigger.available_now:

@@ -98,3 +98,22 @@ def test_tumbling_window_length_is_a_parameter(spark, sf0001, scratch_dir):
     expected = agg.lane_measures(readings, "t", WindowSpec("5 minutes"), "mean").where(F.col("laneId").isNotNull())
     assert same_multiset(rows_of(table.read(spark)), rows_of(expected))
     assert all(r["date"].minute % 5 == 0 for r in table.read(spark).select("date").collect())
+
+
+def test_two_hop_jobs_with_a_continuous_trigger(spark, sf0001, scratch_dir):
+    from lanewatch.plans.reports import finalize_traffic_on_watermark
+    from lanewatch.sinks.keyed_table import traffic_table
+
+    table = traffic_table(f"{scratch_dir}/traffic")
+    stream = streams.topic_stream(spark, sf0001, "fcd_messages")
+    paths = jobs.JobPaths(f"{scratch_dir}/cp", f"{scratch_dir}/decoded")
+    queries = jobs.sliding_traffic_job(stream, table, paths, jobs.Trigger(available_now=False, interval="1 second"))
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert same_multiset(rows_of(table.read(spark)), rows_of(finalize_traffic_on_watermark(spark, sf0001)))
