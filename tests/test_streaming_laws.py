@@ -117,3 +117,11 @@ def test_two_hop_jobs_with_a_continuous_trigger(spark, sf0001, scratch_dir):
         for q in queries:
             q.stop()
     assert same_multiset(rows_of(table.read(spark)), rows_of(finalize_traffic_on_watermark(spark, sf0001)))
+
+
+def test_cli_runs_a_query_into_a_folder(spark, sf0001, scratch_dir):
+    from lanewatch.cli import main
+
+    out = f"{scratch_dir}/out"
+    main(["run", "lane_reading_count", "--tables", sf0001, "--out", out])
+    assert same_multiset(rows_of(spark.read.parquet(out)), rows_of(aggregates.lane_reading_count(spark, sf0001)))
