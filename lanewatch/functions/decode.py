@@ -51,11 +51,21 @@ def decode_permissive(
 
     One row per message, message columns ``keep`` first (partition, offset and
     timestamp by default). Ask only for the fields a query needs: the parser
-    then skips the rest.
+    then skips the rest. Text fields are read as variants so that a value of
+    another JSON type (a number, say) is null rather than its text.
     """
-    schema = feed.struct(fields)
+    wanted = fields if fields is not None else feed.names
+    text_fields = [n for n in wanted if feed.field_type(n) == "string"]
+    schema = feed.struct(wanted, override={n: "variant" for n in text_fields})
     parsed = F.from_json(payload_text(), schema, JSON_OPTIONS)
-    return messages.select(*_keep_columns(messages, keep), F.inline(F.array(parsed)))
+    rows = messages.select(*_keep_columns(messages, keep), F.inline(F.array(parsed)))
+    if not text_fields:
+        return rows
+    as_text = {
+        n: F.when(F.schema_of_variant(F.col(n)) == "STRING", F.variant_get(F.col(n), "$", "string")).alias(n)
+        for n in text_fields
+    }
+    return rows.select(*[as_text.get(c, F.col(c)) for c in rows.columns])
 
 
 def _strict_struct(feed: Feed, fields: list[str]) -> T.StructType:

@@ -13,16 +13,16 @@ WITH m AS (
     CASE WHEN json_type(j, '$.vehicle_NOx') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_NOx')::DOUBLE END AS vehicle_NOx,
     CASE WHEN json_type(j, '$.vehicle_PMx') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_PMx')::DOUBLE END AS vehicle_PMx,
     CASE WHEN json_type(j, '$.vehicle_angle') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_angle')::DOUBLE END AS vehicle_angle,
-    CASE WHEN json_type(j, '$.vehicle_eclass') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.vehicle_eclass') END AS vehicle_eclass,
+    CASE WHEN json_type(j, '$.vehicle_eclass') = 'VARCHAR' THEN json_extract_string(j, '$.vehicle_eclass') END AS vehicle_eclass,
     CASE WHEN json_type(j, '$.vehicle_electricity') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_electricity')::DOUBLE END AS vehicle_electricity,
     CASE WHEN json_type(j, '$.vehicle_id') IN ('UBIGINT', 'BIGINT') AND json_extract(j, '$.vehicle_id')::HUGEINT BETWEEN -2147483648 AND 2147483647 THEN json_extract(j, '$.vehicle_id')::INTEGER END AS vehicle_id,
-    CASE WHEN json_type(j, '$.vehicle_lane') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.vehicle_lane') END AS vehicle_lane,
+    CASE WHEN json_type(j, '$.vehicle_lane') = 'VARCHAR' THEN json_extract_string(j, '$.vehicle_lane') END AS vehicle_lane,
     CASE WHEN json_type(j, '$.vehicle_fuel') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_fuel')::DOUBLE END AS vehicle_fuel,
     CASE WHEN json_type(j, '$.vehicle_noise') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_noise')::DOUBLE END AS vehicle_noise,
     CASE WHEN json_type(j, '$.vehicle_pos') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_pos')::DOUBLE END AS vehicle_pos,
-    CASE WHEN json_type(j, '$.vehicle_route') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.vehicle_route') END AS vehicle_route,
+    CASE WHEN json_type(j, '$.vehicle_route') = 'VARCHAR' THEN json_extract_string(j, '$.vehicle_route') END AS vehicle_route,
     CASE WHEN json_type(j, '$.vehicle_speed') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_speed')::DOUBLE END AS vehicle_speed,
-    CASE WHEN json_type(j, '$.vehicle_type') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.vehicle_type') END AS vehicle_type,
+    CASE WHEN json_type(j, '$.vehicle_type') = 'VARCHAR' THEN json_extract_string(j, '$.vehicle_type') END AS vehicle_type,
     CASE WHEN json_type(j, '$.vehicle_waiting') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_waiting')::DOUBLE END AS vehicle_waiting,
     CASE WHEN json_type(j, '$.vehicle_x') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_x')::DOUBLE END AS vehicle_x,
     CASE WHEN json_type(j, '$.vehicle_y') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_y')::DOUBLE END AS vehicle_y

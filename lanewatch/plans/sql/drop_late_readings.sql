@@ -7,7 +7,7 @@ WITH m AS (
 ), r AS (
   SELECT "partition", "offset", timestamp,
     CASE WHEN json_type(j, '$.timestep_time') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.timestep_time')::DOUBLE END AS t,
-    CASE WHEN json_type(j, '$.vehicle_lane') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.vehicle_lane') END AS lane,
+    CASE WHEN json_type(j, '$.vehicle_lane') = 'VARCHAR' THEN json_extract_string(j, '$.vehicle_lane') END AS lane,
     CASE WHEN json_type(j, '$.vehicle_CO') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_CO')::DOUBLE END AS co,
     CASE WHEN json_type(j, '$.vehicle_CO2') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_CO2')::DOUBLE END AS co2,
     CASE WHEN json_type(j, '$.vehicle_HC') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.vehicle_HC')::DOUBLE END AS hc,

@@ -6,7 +6,7 @@ WITH m AS (
 ), r AS (
   SELECT
     CASE WHEN json_type(j, '$.timestep_time') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.timestep_time')::DOUBLE END AS t,
-    CASE WHEN json_type(j, '$.vehicle_lane') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.vehicle_lane') END AS lane,
+    CASE WHEN json_type(j, '$.vehicle_lane') = 'VARCHAR' THEN json_extract_string(j, '$.vehicle_lane') END AS lane,
     CASE WHEN json_type(j, '$.vehicle_id') IN ('UBIGINT', 'BIGINT')
           AND json_extract(j, '$.vehicle_id')::HUGEINT BETWEEN -2147483648 AND 2147483647
          THEN json_extract(j, '$.vehicle_id')::INTEGER END AS vid

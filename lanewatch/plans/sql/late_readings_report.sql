@@ -7,7 +7,7 @@ WITH m AS (
 ), r AS (
   SELECT "partition", "offset", timestamp,
     CASE WHEN json_type(j, '$.timestep_time') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(j, '$.timestep_time')::DOUBLE END AS t,
-    CASE WHEN json_type(j, '$.vehicle_lane') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.vehicle_lane') END AS lane
+    CASE WHEN json_type(j, '$.vehicle_lane') = 'VARCHAR' THEN json_extract_string(j, '$.vehicle_lane') END AS lane
   FROM m
 ), k AS (
   SELECT * FROM r WHERE t IS NOT NULL AND lane IS NOT NULL

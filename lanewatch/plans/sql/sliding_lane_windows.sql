@@ -6,7 +6,7 @@ WITH m AS (
   FROM fcd_messages
 ), r AS (
   SELECT "partition", "offset", timestamp,
-    CASE WHEN json_type(j, '$.vehicle_lane') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.vehicle_lane') END AS lane
+    CASE WHEN json_type(j, '$.vehicle_lane') = 'VARCHAR' THEN json_extract_string(j, '$.vehicle_lane') END AS lane
   FROM m
 )
 SELECT "partition", "offset", lane AS laneId,

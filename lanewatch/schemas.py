@@ -52,7 +52,7 @@ EMISSION_FIELDS: list[tuple[str, str]] = [
 MEASURES = ["vehicle_CO", "vehicle_CO2", "vehicle_HC", "vehicle_NOx", "vehicle_PMx", "vehicle_noise"]
 LANE_MEASURES = ["laneCO", "laneCO2", "laneHC", "laneNOx", "lanePMx", "laneNoise"]
 
-_SPARK_TYPES = {"double": T.DoubleType(), "int": T.IntegerType(), "string": T.StringType()}
+_SPARK_TYPES = {"double": T.DoubleType(), "int": T.IntegerType(), "string": T.StringType(), "variant": T.VariantType()}
 
 
 @dataclass(frozen=True)

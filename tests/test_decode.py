@@ -14,7 +14,7 @@ CASES = [
     ('{"vehicle_id":7,"vehicle_lane":"a","vehicle_CO":1.5}', (7, "a", 1.5), (7, "a", 1.5)),
     ('{"vehicle_lane":"a"}', (None, "a", None), (0, "a", None)),
     ('{"vehicle_id":"7","vehicle_lane":"a","vehicle_CO":"1.5"}', (None, "a", None), (7, "a", 1.5)),
-    ('{"vehicle_id":7.0,"vehicle_lane":5}', (None, "5", None), (7, "5", None)),
+    ('{"vehicle_id":7.0,"vehicle_lane":5}', (None, None, None), (7, "5", None)),
     ('{"vehicle_id":7.5,"vehicle_lane":"a"}', (None, "a", None), "bad_id"),
     ('{"vehicle_id":"veh1","vehicle_lane":"a","vehicle_CO":2}', (None, "a", 2.0), "bad_id"),
     ('{"vehicle_id":7,"vehicle_co":1.5,"z":1}', (7, None, None), (7, None, None)),
