@@ -250,13 +250,21 @@ SLIDING_TRAFFIC = SlidingProfileJob(POSITIONS, TRAFFIC_FIELDS, sliding_traffic)
 
 def sliding_pollution_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
                           trigger: Trigger | None = None) -> list[StreamingQuery]:
-    """Emission topic -> pollution totals per closed sliding window, each written once; rejects quarantined."""
+    """Emission topic -> pollution totals per closed sliding window, each written once.
+
+    With ``paths.decoded`` the messages are parsed once into that folder,
+    rejected ones kept there as the quarantine; without it they are parsed
+    in the aggregate and rejected ones left out.
+    """
     return run_sliding_jobs([(SLIDING_POLLUTION, messages, table, paths)], trigger)
 
 
 def sliding_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
                         trigger: Trigger | None = None) -> list[StreamingQuery]:
-    """Position topic -> reading counts per closed sliding window, each written once; rejects quarantined."""
+    """Position topic -> reading counts per closed sliding window, each written once.
+
+    ``paths.decoded`` works as for :func:`sliding_pollution_job`.
+    """
     return run_sliding_jobs([(SLIDING_TRAFFIC, messages, table, paths)], trigger)
 
 
