@@ -277,6 +277,27 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
+def supervise(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Block while ``queries`` run side by side; if one fails, stop the others and raise its error.
+
+    Unlike waiting on each query in turn, this wakes on whichever query ends
+    first, so a failing second job is noticed while the first keeps running.
+    """
+    while any(q.isActive for q in queries):
+        try:
+            spark.streams.awaitAnyTermination()
+            error = None
+        except Exception as exc:  # the first query that failed
+            error = exc
+        spark.streams.resetTerminated()
+        failed = [q.exception() for q in queries if not q.isActive and q.exception() is not None]
+        if error is not None or failed:
+            for q in queries:
+                if q.isActive:
+                    q.stop()
+            raise error if error is not None else failed[0]
+
+
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait until every query has stopped; re-raise the first failure."""
     for q in queries:

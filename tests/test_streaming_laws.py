@@ -125,3 +125,35 @@ def test_cli_runs_a_query_into_a_folder(spark, sf0001, scratch_dir):
     out = f"{scratch_dir}/out"
     main(["run", "lane_reading_count", "--tables", sf0001, "--out", out])
     assert same_multiset(rows_of(spark.read.parquet(out)), rows_of(aggregates.lane_reading_count(spark, sf0001)))
+
+
+def test_supervise_stops_the_others_when_one_fails(spark, sf0001, scratch_dir):
+    import pytest
+    from lanewatch.sinks.keyed_table import KeyedTable, traffic_table
+
+    class Broken(KeyedTable):
+        def write_batch(self, rows, batch_id):
+            raise RuntimeError("sink unavailable")  # made-up failure for the test
+
+    good = traffic_table(f"{scratch_dir}/good")
+    bad = Broken(f"{scratch_dir}/bad", good.schema)
+    slow = jobs.Trigger(available_now=False, interval="1 second")
+    queries = jobs.sliding_traffic_job(streams.topic_stream(spark, sf0001, "fcd_messages"), good,
+                                       jobs.JobPaths(f"{scratch_dir}/cp-good"), slow)
+    queries += jobs.tumbling_pollution_job(streams.topic_stream(spark, sf0001, "emission_messages"), bad,
+                                           jobs.JobPaths(f"{scratch_dir}/cp-bad"), slow)
+    with pytest.raises(Exception, match="sink unavailable"):
+        jobs.supervise(spark, queries)
+    assert not any(q.isActive for q in queries)
+
+
+def test_supervise_returns_when_drained_jobs_finish(spark, sf0001, scratch_dir):
+    from lanewatch.sinks.keyed_table import pollution_table as pollution, traffic_table
+
+    traffic, means = traffic_table(f"{scratch_dir}/traffic"), pollution(f"{scratch_dir}/pollution")
+    queries = jobs.sliding_traffic_job(streams.topic_stream(spark, sf0001, "fcd_messages"), traffic,
+                                       jobs.JobPaths(f"{scratch_dir}/cp-t", f"{scratch_dir}/decoded-t"))
+    queries += jobs.tumbling_pollution_job(streams.topic_stream(spark, sf0001, "emission_messages"), means,
+                                           jobs.JobPaths(f"{scratch_dir}/cp-p"))
+    jobs.supervise(spark, queries)
+    assert traffic.read(spark).count() > 0 and means.read(spark).count() > 0
