@@ -286,16 +286,23 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     while any(q.isActive for q in queries):
         try:
             spark.streams.awaitAnyTermination()
-            error = None
-        except Exception as exc:  # the first query that failed
-            error = exc
+        except Exception:
+            pass  # a query failed; below, only a failure among ``queries`` counts
         spark.streams.resetTerminated()
         failed = [q.exception() for q in queries if not q.isActive and q.exception() is not None]
-        if error is not None or failed:
+        if failed:
             for q in queries:
                 if q.isActive:
                     q.stop()
-            raise error if error is not None else failed[0]
+            raise failed[0]
+    for q in queries:
+        _report_late_rows(q)
+
+
+def _report_late_rows(query: StreamingQuery) -> None:
+    dropped = rows_dropped_by_watermark(query)
+    if dropped:
+        log.warning("query %s left out %d late rows", query.name or query.id, dropped)
 
 
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
@@ -308,6 +315,4 @@ def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) ->
         exc = q.exception()
         if exc is not None:
             raise exc
-        dropped = rows_dropped_by_watermark(q)
-        if dropped:
-            log.warning("query %s left out %d late rows", q.name or q.id, dropped)
+        _report_late_rows(q)
