@@ -16,6 +16,7 @@ Layout:
 * ``sinks``      -- keyed result tables
 * ``streaming``  -- the two streaming profiles and their jobs
 * ``plans``      -- named end-to-end queries taking ``(spark, tables_dir)``
+* ``cli``        -- ``python -m lanewatch`` runs any of those queries
 """
 
 __all__ = ["schemas", "session"]
