@@ -76,7 +76,7 @@ def complete_snapshot_pollution(spark: SparkSession, tables_dir: str) -> DataFra
 def _profile(spark: SparkSession, tables_dir: str, profile: str, which: tuple[str, ...]):
     """Start the jobs of one profile in its own namespace, side by side; return (tables, queries)."""
     root = work_dir(spark, profile)
-    tables = register_result_tables(spark, f"lanes_{profile}", root + "/tables")
+    tables = register_result_tables(spark, f"lanes_{profile}", root + "/tables", names=which)
     sources = {"pollution": EMISSION_TABLE, "traffic": POSITION_TABLE}
     if profile == "tumbling":
         starters = {"pollution": jobs.tumbling_pollution_job, "traffic": jobs.tumbling_traffic_job}

@@ -169,18 +169,20 @@ class SnapshotTable:
 
 
 def register_result_tables(spark: SparkSession, namespace: str, root: str,
-                           compact_every: int | None = None) -> dict[str, KeyedTable]:
+                           compact_every: int | None = None,
+                           names: tuple[str, ...] = ("pollution", "traffic")) -> dict[str, KeyedTable]:
     """Create ``namespace`` and (re)create its ``pollution`` and ``traffic`` tables over fresh folders.
 
-    Each result is registered twice: ``<name>_log``, the partitioned write
-    log (every write adds its batch partition), and ``<name>``, a view
+    ``names`` picks which of the two to register. Each is registered twice:
+    ``<name>_log``, the partitioned write log (every write adds its batch partition), and ``<name>``, a view
     resolving the log to the current row per key; ``compact_every`` batches a
     snapshot is stored to keep reads short. Earlier tables of the same
     names are dropped from the catalog; their files are left where they are,
     and the new tables start empty under ``root``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root}'")
-    tables = {"pollution": pollution_table(f"{root}/pollution"), "traffic": traffic_table(f"{root}/traffic")}
+    makers = {"pollution": pollution_table, "traffic": traffic_table}
+    tables = {name: makers[name](f"{root}/{name}") for name in names}
     for name, table in tables.items():
         log = f"`{namespace}`.`{name}_log`"
         spark.sql(f"DROP VIEW IF EXISTS `{namespace}`.`{name}`")
