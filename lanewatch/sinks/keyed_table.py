@@ -174,9 +174,10 @@ def register_result_tables(spark: SparkSession, namespace: str, root: str,
     """Create ``namespace`` and (re)create its ``pollution`` and ``traffic`` tables over fresh folders.
 
     ``names`` picks which of the two to register. Each is registered twice:
-    ``<name>_log``, the partitioned write log (every write adds its batch partition), and ``<name>``, a view
-    resolving the log to the current row per key; ``compact_every`` batches a
-    snapshot is stored to keep reads short. Earlier tables of the same
+    ``<name>_log``, the partitioned write log (every write adds its batch
+    partition), and ``<name>``, a view resolving the log to the current row
+    per key; every ``compact_every`` batches a snapshot is stored to keep
+    reads short. Earlier tables of the same
     names are dropped from the catalog; their files are left where they are,
     and the new tables start empty under ``root``.
     """
