@@ -95,6 +95,19 @@ def from_latest_offsets(spark: SparkSession, stream: DataFrame, existing: DataFr
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
 
 
+def next_offset(spark: SparkSession, topic_dir: str) -> int:
+    """First offset free in a topic folder: one past its largest offset (0 for a new folder).
+
+    Reads only the offset column; publishing continues after it, so appended
+    messages never reuse an offset.
+    """
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(topic_dir)
+    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
+        return 0
+    top = read_messages(spark, topic_dir).agg(F.max("offset")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
 def publish(messages: DataFrame, topic_dir: str | None = None, kafka_servers: str | None = None) -> None:
     """Publish ``key, value, topic`` rows (plus any record columns present).
 

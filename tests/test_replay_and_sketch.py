@@ -62,3 +62,16 @@ def test_sketch_within_bounds(spark, sf001):
         if n == 0:
             assert approx[k] == 0
     assert abs(sum(approx.values()) - sum(exact.values())) <= 0.03 * sum(exact.values())
+
+
+def test_replaying_into_the_same_topic_never_reuses_an_offset(spark, sf0001, scratch_dir):
+    from lanewatch.sources.messages import read_messages
+    from lanewatch.sources.trace import read_trace_table
+
+    lines = read_trace_table(spark, sf0001, POSITIONS)
+    topic = f"{scratch_dir}/topic"
+    trace.replay_trace(lines, POSITIONS, topic, f"{scratch_dir}/q1")
+    trace.replay_trace(lines, POSITIONS, topic, f"{scratch_dir}/q2")
+    published = read_messages(spark, topic)
+    assert published.count() == 2 * trace.normalize_fcd_trace(spark, sf0001).count()
+    assert published.select("partition", "offset").distinct().count() == published.count()
