@@ -11,14 +11,15 @@ a threshold. The join returns each document's connected component.
    n-gram. This joins most groups of near copies in a single cheap pass.
 4. Cells whose documents still lie in different groups are searched in full.
 
-Within a cell a signature tree finds the pairs to compare. A crowded cell is
+Within a cell a signature tree finds the pairs to compare; only documents in
+such pairs are compared by their whole texts. A crowded cell is
 split into blocks; the documents of its largest group are dealt over the
 blocks, and the few others go to each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.llm.components import connected_components
-from lanewatch.llm.signature_tree import link_sets
+from lanewatch.llm.signature_tree import link_sets, may_link, signature
 from lanewatch.llm.storage import stored
 from lanewatch.llm.words import grouped, mix, shingles, words_of
 
 # Counters of the n-gram frequency sketch, and into how many rows it is cut.
 SKETCH_BITS = 20
 SKETCH_SLICES = 64
+# Bits of the set signature that each document carries while cells are narrowed.
+SIGNATURE_BITS = 2048
 # Documents that one task compares with each other at a time.
 BLOCK = 512
 
@@ -81,13 +84,14 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def profile(batches):
         for group in _text_groups(batches):
             grams, bounds = shingles(words_of([r[-1] for r in group], lower=True), width)
-            size, one, two, routes = [], [], [], []
+            size, one, two, bitmap, routes = [], [], [], [], []
             for i in range(len(group)):
                 own = np.unique(grams[bounds[i] : bounds[i + 1]])
                 n = len(own)
                 size.append(n)
                 one.append(int(own.sum(dtype=np.uint64).astype(np.int64)))
                 two.append(int(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64)))
+                bitmap.append(signature(own, SIGNATURE_BITS).tobytes())
                 # A similar set shares at least percent% of these n tokens.
                 first = n - -(-percent * n // 100) + 1 if n else 0
                 rank = order.value[own >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) if n else own
@@ -97,41 +101,64 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.record_batch({
                 "id": pa.array([r[0] for r in group], pa.int64()), "size": pa.array(size, pa.int64()),
                 "one": pa.array(one, pa.int64()), "two": pa.array(two, pa.int64()),
+                "bitmap": pa.array(bitmap, pa.binary()),
                 "routes": pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(r) for r in routes]), pa.int32()), flat),
             })
 
-    return texts.mapInArrow(profile, "id long, size long, one long, two long, routes array<long>")
+    return texts.mapInArrow(profile, "id long, size long, one long, two long, bitmap binary, routes array<long>")
 
 
-def _cell_links(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links found within each (cell, block) of ``rows``: columns cell, block, id, team."""
-
-    def links(group: list[tuple]) -> list[tuple[int, int]]:
-        ids, teams = [r[2] for r in group], [r[3] for r in group]
-        sets = []
-        for part in grouped(group, lambda r: len(r[-1])):
-            grams, bounds = shingles(words_of([r[-1] for r in part], lower=True), width)
-            sets += [np.unique(grams[bounds[i] : bounds[i + 1]]) for i in range(len(part))]
-        return [(ids[i], ids[j]) for i, j in link_sets(sets, teams, percent)]
+def _by_cell(rows: DataFrame, handle: Callable[[list[tuple]], list[tuple]], schema: str) -> DataFrame:
+    """Run ``handle`` on the rows of each (cell, block) that has several, and return its rows."""
+    names = [part.split()[0] for part in schema.split(", ")]
 
     def search(batches):
         group: list[tuple] = []
-        found: list[tuple[int, int]] = []
+        found: list[tuple] = []
+
+        def output():
+            return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names)
+
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if group and group[-1][:2] != row[:2]:
-                    found += links(group) if len(group) > 1 else []
+                    found += handle(group) if len(group) > 1 else []
                     group = []
                 group.append(row)
             if found:
-                yield pa.record_batch({"a": [a for a, _ in found], "b": [b for _, b in found]})
+                yield output()
                 found = []
-        found = links(group) if len(group) > 1 else []
+        found = handle(group) if len(group) > 1 else []
         if found:
-            yield pa.record_batch({"a": [a for a, _ in found], "b": [b for _, b in found]})
+            yield output()
+
+    return rows.repartition("cell", "block").sortWithinPartitions("cell", "block", "id").mapInArrow(search, schema)
+
+
+def _cell_links(rows: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links found within each (cell, block) of ``rows``: columns cell, block, id, team.
+
+    The signatures first narrow the cells to documents that may have a partner;
+    only those fetch their texts for the exact comparison.
+    """
+
+    def narrow(group: list[tuple]) -> list[tuple]:
+        teams = {t: i for i, t in enumerate(dict.fromkeys(r[3] for r in group))}
+        keep = may_link(np.array([np.frombuffer(r[5], dtype=np.uint64) for r in group]), np.array([r[4] for r in group]),
+                        np.array([teams[r[3]] for r in group]), percent)
+        return [group[i][:4] for i in np.flatnonzero(keep)]
+
+    def links(group: list[tuple]) -> list[tuple]:
+        ids, teams = [r[2] for r in group], [r[3] for r in group]
+        found = []
+        for part in grouped(group, lambda r: len(r[-1])):
+            grams, bounds = shingles(words_of([r[-1] for r in part], lower=True), width)
+            found += [np.unique(grams[bounds[i] : bounds[i + 1]]) for i in range(len(part))]
+        return [(ids[i], ids[j]) for i, j in link_sets(found, teams, percent)]
 
-    placed = rows.join(texts, "id").select("cell", "block", "id", "team", "text")
-    return placed.repartition("cell", "block").sortWithinPartitions("cell", "block", "id").mapInArrow(search, "a long, b long")
+    signed = rows.join(sets.select("id", "size", "bitmap"), "id").select("cell", "block", "id", "team", "size", "bitmap")
+    likely = stored(_by_cell(signed, narrow, "cell long, block long, id long, team long"), "ngram-candidates")
+    return _by_cell(likely.join(texts, "id").select("cell", "block", "id", "team", "text"), links, "a long, b long")
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
@@ -173,10 +200,9 @@ def ngram_components(
     profiles = stored(_profiles(texts, width, percent), "ngram-profiles")
     same = ["size", "one", "two"]
     firsts = profiles.where("size > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id"))
-    kept = stored(firsts.join(profiles.select("id", *same, "routes"), ["id", *same]).dropDuplicates(["id"])
-                  .select("id", "routes"), "ngram-sets")
+    sets = stored(profiles.join(firsts, ["id", *same], "left_semi"), "ngram-sets")
 
-    routes = kept.select("id", F.explode("routes").alias("cell"))
+    routes = sets.select("id", F.explode("routes").alias("cell"))
     shared = routes.groupBy("cell").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")
     ).where("n > 1")
@@ -189,7 +215,7 @@ def ngram_components(
         F.when(F.col("id") == F.col("lead"), F.sequence(F.lit(0), blocks - 1))
         .otherwise(F.array(F.pmod(F.xxhash64("id"), blocks).cast("int")))
     ).alias("block"))
-    near = stored(_cell_links(placed, texts, width, percent), "ngram-links")
+    near = stored(_cell_links(placed, sets, texts, width, percent), "ngram-links")
     teams = stored(connected_components(near), "ngram-teams").withColumnsRenamed({"node": "id", "component": "team"})
 
     # Cells with equal members need one search; those within one team need none.
@@ -198,7 +224,7 @@ def ngram_components(
         "cell", "id", F.coalesce("team", "id").alias("team"))
     mixed = open_cells.groupBy("cell").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low < high")
     rest = stored(open_cells.join(mixed, "cell", "left_semi"), "ngram-open-cells")
-    far = _cell_links(_blocks(rest), texts, width, percent)
+    far = _cell_links(_blocks(rest), sets, texts, width, percent)
     groups = connected_components(near.union(far)).withColumnsRenamed({"node": "id"})
 
     labels = firsts.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))

@@ -7,6 +7,8 @@ largest overlap that their bitmaps and sizes allow cannot make a link.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _FANOUT = 8
@@ -39,12 +41,11 @@ def linked(common: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np
     return 100 * common >= percent * (a + b - common)
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    bits = 1 << min(16, max(8, int(4 * max(len(s) for s in sets)).bit_length()))
-    out = np.zeros((len(sets), bits), dtype=bool)
-    for row, tokens in zip(out, sets, strict=True):
-        row[tokens & np.uint64(bits - 1)] = True
-    return np.packbits(out, axis=1).view(np.uint64)
+def signature(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """The token set as a bitmap of ``bits`` bits, packed into 64-bit words."""
+    row = np.zeros(bits, dtype=bool)
+    row[tokens & np.uint64(bits - 1)] = True
+    return np.packbits(row).view(np.uint64)
 
 
 class _Level:
@@ -116,19 +117,37 @@ def link_sets(sets: list[np.ndarray], groups: list[int], percent: int) -> list[t
     if (roots == roots[0]).all():
         return links
 
-    order = np.lexsort((sizes, roots))
-    bitmap = _bitmaps([sets[i] for i in order])
-    filled = np.bitwise_count(bitmap).sum(axis=1, dtype=np.int64)
-    levels = [_Level(bitmap, sizes[order], sizes[order], sizes[order] - filled, roots[order])]
+    bits = 1 << min(16, max(8, int(4 * sizes.max()).bit_length()))
+    _walk(np.array([signature(s, bits) for s in sets]), sizes, roots, percent, compare)
+    return links
+
+
+def may_link(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets can, judging by their bitmaps, still link to a set of another group."""
+    keep = np.zeros(len(sizes), dtype=bool)
+
+    def mark(i: int, j: int) -> None:
+        keep[i] = keep[j] = True
+
+    _walk(bitmaps, sizes, groups, percent, mark)
+    return keep
+
+
+def _walk(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int, visit: Callable[[int, int], None]) -> None:
+    """Call ``visit`` for each pair of sets from different groups that may be similar enough."""
+    order = np.lexsort((sizes, groups))
+    bitmaps, sizes = bitmaps[order], sizes[order]
+    filled = np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+    levels = [_Level(bitmaps, sizes, sizes, sizes - filled, groups[order])]
     while len(levels[-1].low) > _FANOUT:
         levels.append(levels[-1].above())
 
-    def walk(depth: int, i: np.ndarray, j: np.ndarray) -> None:
+    def descend(depth: int, i: np.ndarray, j: np.ndarray) -> None:
         keep = levels[depth].may_link(i, j, percent) & ((i != j) | (depth > 0))
         i, j = i[keep], j[keep]
         if not depth:
             for x, y in zip(order[i].tolist(), order[j].tolist(), strict=True):
-                compare(x, y)
+                visit(x, y)
             return
         width, step = len(levels[depth - 1].low), np.arange(_FANOUT)
         for k in range(0, len(i), _PAIRS_AT_ONCE // _FANOUT**2):
@@ -136,9 +155,8 @@ def link_sets(sets: list[np.ndarray], groups: list[int], percent: int) -> list[t
             y = j[k : k + _PAIRS_AT_ONCE // _FANOUT**2, None, None] * _FANOUT + step
             x, y = (v.ravel() for v in np.broadcast_arrays(x, y))
             real = (x < width) & (y < width) & (x <= y)
-            walk(depth - 1, x[real], y[real])
+            descend(depth - 1, x[real], y[real])
 
     top = np.arange(len(levels[-1].low))
     x, y = np.meshgrid(top, top, indexing="ij")
-    walk(len(levels) - 1, x[x <= y], y[x <= y])
-    return links
+    descend(len(levels) - 1, x[x <= y], y[x <= y])
