@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.llm.components import connected_components
+from lanewatch.llm.folding import folded, maybe_in
 from lanewatch.llm.signature_tree import link_sets, may_link, signature
 from lanewatch.llm.storage import stored
 from lanewatch.llm.words import grouped, mix, shingles, words_of
 
-# Counters of the n-gram frequency sketch, and into how many rows it is cut.
+# The n-gram frequency sketch has two to this power counters.
 SKETCH_BITS = 20
-SKETCH_SLICES = 64
 # Bits of the set signature that each document carries while cells are narrowed.
 SIGNATURE_BITS = 2048
 # Documents that one task compares with each other at a time.
@@ -52,29 +52,13 @@ def _frequency_order(texts: DataFrame, width: int) -> np.ndarray:
     the number of documents.
     """
 
-    def count(batches):
-        total = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
+    def count(total, batches):
         for group in _text_groups(batches):
             grams, _ = shingles(words_of([r[-1] for r in group], lower=True), width)
             total += np.bincount((grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
-        if total.any():
-            parts = total.reshape(SKETCH_SLICES, -1)
-            small = np.int32 if total.max() < 2**31 else np.int64
-            yield pa.record_batch({"part": list(range(SKETCH_SLICES)), "counts": [p.astype(small).tobytes() for p in parts],
-                                   "wide": [small is np.int64] * SKETCH_SLICES})
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts, wide in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, dtype=np.int64 if wide else np.int32).astype(np.int64)
-        if sums:
-            ranks = [np.minimum(127, 4 * np.log2(1 + s)).astype(np.uint8).tobytes() for s in sums.values()]
-            yield pa.record_batch({"part": list(sums), "ranks": ranks})
 
-    counts = texts.select("text").mapInArrow(count, "part long, counts binary, wide boolean")
-    ranks = counts.repartition(SKETCH_SLICES, "part").mapInArrow(add, "part long, ranks binary").collect()
-    return np.frombuffer(b"".join(r.ranks for r in sorted(ranks, key=lambda r: r.part)), dtype=np.uint8)
+    counts = folded(texts.select("text"), 1 << SKETCH_BITS, count, np.add)
+    return np.minimum(127, 4 * np.log2(1 + counts)).astype(np.uint8)
 
 
 def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -158,6 +142,11 @@ def _cell_links(rows: DataFrame, sets: DataFrame, texts: DataFrame, width: int,
 
     signed = rows.join(sets.select("id", "size", "bitmap"), "id").select("cell", "block", "id", "team", "size", "bitmap")
     likely = stored(_by_cell(signed, narrow, "cell long, block long, id long, team long"), "ngram-candidates")
+    # Similar documents share many n-grams, so many cells now hold the same few documents.
+    one_each = likely.groupBy("cell", "block").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")) \
+        .groupBy("n", "members").agg(F.min(F.struct("cell", "block")).alias("first")).select("first.*")
+    likely = likely.join(one_each, ["cell", "block"], "left_semi")
+    texts = texts.where(maybe_in(likely.select("id"))(F.col("id")))
     return _by_cell(likely.join(texts, "id").select("cell", "block", "id", "team", "text"), links, "a long, b long")
 
 
@@ -208,7 +197,7 @@ def ngram_components(
     ).where("n > 1")
     cells = stored(routes.join(shared, "cell"), "ngram-cells")
 
-    homes = cells.groupBy("id").agg(F.min("cell").alias("cell")).withColumn("team", F.col("id"))
+    homes = cells.groupBy("id").agg(F.max_by("cell", F.struct("n", "cell")).alias("cell")).withColumn("team", F.col("id"))
     spread = homes.groupBy("cell").agg(F.count("*").alias("n"), F.min("id").alias("lead")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = homes.join(spread, "cell").select("cell", "id", "team", F.explode(

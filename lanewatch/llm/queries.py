@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewatch.llm.compression import score_toxicity
 from lanewatch.llm.jaccard_join import ngram_components
+from lanewatch.llm.language import identify_language
+from lanewatch.llm.prefix_bpe import encode_texts
+from lanewatch.llm.quality import score_quality
+from lanewatch.llm.samples import fold_of
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +21,29 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their 4-word n-grams."""
     return ngram_components(_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to train on."""
+    docs = _table(spark, tables_dir, "documents")
+    return score_quality(docs, docs, _table(spark, tables_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    scored = score_toxicity(docs, docs, labels.where(fold_of("doc_id", 5) != 0))
+    return scored.select("doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the labelled ones is held out."""
+    docs = _table(spark, tables_dir, "documents")
+    named = identify_language(docs, docs.where(fold_of("doc_id", 4) != 2))
+    return named.select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document under the 50k byte-level vocabulary."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return encode_texts(_table(spark, tables_dir, "documents"), vocabulary, keep_ids=False)
