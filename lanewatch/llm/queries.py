@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewatch.llm.compression import score_toxicity
 from lanewatch.llm.jaccard_join import ngram_components
 from lanewatch.llm.language import identify_language
+from lanewatch.llm.packing import pack_documents
 from lanewatch.llm.prefix_bpe import encode_texts
 from lanewatch.llm.quality import score_quality
 from lanewatch.llm.samples import fold_of
+from lanewatch.llm.sharding import shard_documents
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +50,15 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document under the 50k byte-level vocabulary."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return encode_texts(_table(spark, tables_dir, "documents"), vocabulary, keep_ids=False)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, equal texts together."""
+    return shard_documents(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, tables_dir, "documents"), vocabulary, keep_ids=False)
