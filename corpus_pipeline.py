@@ -1,7 +1,59 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes the documents that the one before it kept and returns a table;
+the stages' tables are written as Parquet and read again. All stages but the last
+return whole documents.
+"""
 
+from __future__ import annotations
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lanewatch.llm.jaccard_join import ngram_components
+from lanewatch.llm.language import UNKNOWN, identify_language
+from lanewatch.llm.packing import pack_documents
+from lanewatch.llm.quality import score_quality
+from lanewatch.llm.storage import stored
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents with an id that is not among the rejected ones."""
+    return docs.where("doc_id is not null").join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents written in one of the corpus's languages; texts without letters go."""
+    return _without(docs, identify_language(docs, docs).where(f"lang_pred = '{UNKNOWN}'"))
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents that pass the quality rules."""
+    return _without(docs, score_quality(docs, docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("not kept"))
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group that shares 80% of its 5-word n-grams."""
+    return _without(docs, ngram_components(docs).where("component_id <> doc_id"))
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids in sequences of 4096, one row per piece of a document."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("language ID", known_language),
+    ("quality rules", good_quality),
+    ("n-gram Jaccard join", one_of_each),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run all stages on the documents table in ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from lanewatch.llm.compression import score_toxicity
 from lanewatch.llm.jaccard_join import ngram_components
 from lanewatch.llm.language import identify_language
+from lanewatch.llm.metric_join import near_vectors
 from lanewatch.llm.packing import pack_documents
 from lanewatch.llm.prefix_bpe import encode_texts
 from lanewatch.llm.quality import score_quality
 from lanewatch.llm.samples import fold_of
 from lanewatch.llm.sharding import shard_documents
+from lanewatch.llm.warc import assemble, read_records, write_archives
+from lanewatch.llm.wrappers import extract_pages
+from lanewatch.session import work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +66,23 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(_table(spark, tables_dir, "documents"), vocabulary, keep_ids=False)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every web page to WARC archives and read them back."""
+    path = work_dir(spark, "archives")
+    write_archives(_table(spark, tables_dir, "pages"), path)
+    number = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).try_cast("long")
+    return assemble(read_records(spark, path)).select(
+        number("id").alias("page_id"), "payload_bytes", F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"),
+        F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), "complete")
