@@ -34,9 +34,14 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: str | Column = "value") -> Column:
-    """The message value as UTF-8 text."""
-    col = F.col(value) if isinstance(value, str) else value
-    return col.cast("string")
+    """The message value as UTF-8 text; text with more than one JSON value becomes an open brace, which is broken JSON.
+
+    Spark's parser would stop after the first object. Payloads are flat, so only
+    those with something after a closing brace need the exact test.
+    """
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(~text.rlike(r"\}\s*\S") | alone, text).when(text.isNotNull(), F.lit("{"))
 
 
 def _keep_columns(df: DataFrame, keep: list[str] | None) -> list[str]:

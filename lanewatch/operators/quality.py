@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.functions.decode import JSON_OPTIONS
+from lanewatch.functions.decode import JSON_OPTIONS, payload_text
 
 CORRUPT = "_corrupt_record"
 _SCHEMA = f"timestep_time variant, vehicle_id variant, vehicle_lane variant, {CORRUPT} string"
@@ -27,7 +27,7 @@ def _json_type(v: Column) -> Column:
 
 def message_defects(messages: DataFrame) -> DataFrame:
     """Per message: topic, partition, payload digest and 0/1 defect flags."""
-    text = F.col("value").cast("string")
+    text = payload_text()
     parsed = F.from_json(text, _SCHEMA, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
     rows = messages.select("topic", "partition", "value", F.inline(F.array(parsed)))
     empty = F.col("value").isNull() | (F.length("value") == 0)

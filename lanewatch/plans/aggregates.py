@@ -22,16 +22,16 @@ EMISSION_TABLE = "emission_messages"
 POSITION_TABLE = "fcd_messages"
 
 
-def emission_readings_on_payload_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def emission_readings_on_payload_time(spark: SparkSession, tables_dir: str, table: str = EMISSION_TABLE) -> DataFrame:
     """Permissively decoded emission readings with ``t`` from ``timestep_time``."""
-    msgs = read_message_table(spark, tables_dir, EMISSION_TABLE)
+    msgs = read_message_table(spark, tables_dir, table)
     rows = decode_permissive(msgs, EMISSIONS, ["timestep_time", "vehicle_lane", *MEASURES], keep=[])
     return rows.withColumn("t", event_time("timestep_time"))
 
 
-def position_readings_on_payload_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def position_readings_on_payload_time(spark: SparkSession, tables_dir: str, table: str = POSITION_TABLE) -> DataFrame:
     """Permissively decoded position readings with ``t`` from ``timestep_time``."""
-    msgs = read_message_table(spark, tables_dir, POSITION_TABLE)
+    msgs = read_message_table(spark, tables_dir, table)
     rows = decode_permissive(msgs, POSITIONS, ["timestep_time", "vehicle_id", "vehicle_lane"], keep=[])
     return rows.withColumn("t", event_time("timestep_time"))
 

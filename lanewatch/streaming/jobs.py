@@ -296,6 +296,8 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery]) -> None:
                     q.stop()
             raise failed[0]
     for q in queries:
+        if q.exception() is not None:  # it had failed before the first wait
+            raise q.exception()
         _report_late_rows(q)
 
 
