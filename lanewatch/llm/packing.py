@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +21,37 @@ WINDOW = 4096
 # Partly filled windows that a task keeps open.
 _OPEN = 2048
 _REMEMBERED = 500_000
+_MARKS = (b",", b".")
 
 
 class WordTokens:
-    """Token ids of whole texts, for a vocabulary whose tokens never cross white space."""
+    """Token ids of whole texts, for a lower-case vocabulary whose tokens never cross white space."""
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        missing = list({w for w in words if w not in self.known})
+        words = text.encode("utf-8", "replace").replace(b"\n", b" ").lower().split(b" ")
+        known = self.known
+        missing = {w for w in words if w not in known}
         if missing:
-            if len(self.known) > _REMEMBERED:
-                self.known.clear()
-                missing = list(set(words))
-            for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+            if len(known) > _REMEMBERED:
+                known.clear()
+                missing = set(words)
+            # A mark after a letter is a token of its own, so "word," needs only "word".
+            marked = [w for w in missing if w[-1:] in _MARKS and w[-2:-1].isalpha()]
+            missing.difference_update(marked)
+            missing.update(w[:-1] for w in marked)
+            missing.update(_MARKS)
+            for word in missing:
+                if word not in known:
+                    # One at a time: a batch would start threads beside the task's own.
+                    ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                    known[word] = pack(f"<{len(ids)}I", *ids)
+            for word in marked:
+                known[word] = known[word[:-1]] + known[word[-1:]]
+        return b"".join(map(known.__getitem__, words))
 
 
 class SumOfSquares:
@@ -127,7 +140,7 @@ def pack_documents(
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def pack(batches):
+    def pack_task(batches):
         tokens, bins = _tokens_for(shared.value), SumOfSquares(window)
         sequence = TaskContext.get().partitionId() << 32
 
@@ -167,4 +180,4 @@ def pack_documents(
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * keep_ids
     schema = ", ".join(f"{n} long" for n in names[:7]) + ", ids array<int>" * keep_ids
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce("text", F.lit("")))
-    return texts.mapInArrow(pack, schema).withColumnRenamed("id", id_column)
+    return texts.mapInArrow(pack_task, schema).withColumnRenamed("id", id_column)
