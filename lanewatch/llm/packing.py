@@ -73,13 +73,14 @@ class SumOfSquares:
     def place(self, item: tuple) -> list | None:
         """Add an item; returns its window if that is now full."""
         size = len(item[2]) // 4
-        # What the move of a window from each level does to the sum of squares.
-        cost = 2 * self.counts[size:] + 1
-        cost[-1] = 0
-        now = self.counts[: self.window + 1 - size]
-        change = np.where(now > 0, cost - 2 * now + 1, np.iinfo(np.int64).max)
-        change[0] = cost[0]
-        level = int(change.argmin())
+        # What the move of a window from each filled level does to the sum of squares.
+        levels = np.flatnonzero(self.counts[: self.window + 1 - size])
+        level, best = 0, 2 * self.counts[size] + 1
+        if len(levels):
+            change = 2 * (self.counts[levels + size] - self.counts[levels]) + 2 - (levels + size == self.window)
+            at = int(change.argmin())
+            if change[at] < best:
+                level = int(levels[at])
         window = self._take(level)
         window.append(item)
         level += size
