@@ -10,9 +10,12 @@ import base64
 import hashlib
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A new archive file starts before the last one can grow beyond this size.
+ARCHIVE_BYTES = 128 << 20
 _BREAK = b"\r\n\r\n"
 _RECORD = "type string, id string, uri string, digest string, refers_to string, segment int, origin string, total long, block binary"
 
@@ -59,27 +62,35 @@ def write_archives(
 
     Of equal payloads with at least ``least`` bytes, the page with the largest id is
     a response and the others are revisits that refer to it. A null html is an empty
-    payload; a null url leaves out the address. Ids should be distinct and not null.
+    payload; a null url leaves out the address. Rows that share an id, or have none,
+    get records of their own, told apart by a number before the id.
     """
     content = F.coalesce("html", F.lit("")).cast("binary")
     named = pages.select("page_id", "url", F.sha1(content).alias("sha1"), F.octet_length(content).alias("size"))
     last = named.where(F.col("size") >= least).groupBy("sha1", "size").agg(F.max("page_id").alias("last"), F.count("*").alias("n")) \
         .where("n > 1").select("sha1", "last")
     full = pages.select("page_id", "url", content.alias("payload"), F.sha1(content).alias("sha1"))
-    linked = full.join(last, "sha1", "left").select("page_id", "url", "payload", F.when(
-        (F.col("last") != F.col("page_id")) & (F.octet_length("payload") >= least), F.col("last")).alias("refers_to"))
+    shared = pages.groupBy(F.col("page_id").alias("shared_id")).agg(F.count("*").alias("n")).where("n > 1 or shared_id is null")
+    linked = full.join(last, "sha1", "left").join(shared, F.col("page_id").eqNullSafe(F.col("shared_id")), "left").select(
+        "page_id", "url", "payload",
+        F.when((F.col("last") != F.col("page_id")) & (F.octet_length("payload") >= least), F.col("last")).alias("refers_to"),
+        F.col("n").isNotNull().alias("shared"))
 
     def write(batches):
+        task, row = TaskContext.get().partitionId(), 0
         for batch in batches:
             out: list[bytes] = []
-            for page, url, payload, refers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for page, url, payload, refers, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                row += 1
+                own = f"{name}{task}.{row}:{page}" if shared else f"{name}{page}"
                 target = None if refers is None else f"{name}{refers}"
-                out += page_records(f"{name}{page}", url, payload, target, segment_bytes, chunk_bytes)
+                out += page_records(own, url, payload, target, segment_bytes, chunk_bytes)
             yield pa.record_batch({"record": pa.array(out, pa.binary())})
 
     # Spark's text writer stores the bytes as they are and ends each record as the format asks.
     records = linked.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
-    records.write.option("lineSep", _BREAK.decode()).text(path)
+    records.write.option("lineSep", _BREAK.decode()) \
+        .option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // segment_bytes)).text(path)
 
 
 def parse_archive(data: bytes) -> list[tuple]:

@@ -194,6 +194,16 @@ def test_archives_return_every_page(spark, scratch_dir):
     assert got[2].refers_to == "urn:page:3" and bytes(got[4].payload) == pages[4].encode()
 
 
+def test_rows_that_share_a_page_id_keep_their_own_records(spark, scratch_dir):
+    rows = [(7, "u", "a" * 30_000), (7, "u", "a" * 30_000), (7, "u", "b" * 25_000), (None, None, "c" * 20_000), (None, None, "short"), (1, "v", "a" * 30_000)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir + "/shared", segment_bytes=10_000)
+    got = assemble(read_records(spark, scratch_dir + "/shared")).collect()
+    assert all(r.complete for r in got) and len({r.id for r in got}) == len(rows)
+    assert sorted((r.id.split(":")[-1], r.payload_bytes, r.type) for r in got) == [
+        ("1", 30_000, "revisit"), ("7", 25_000, "response"), ("7", 30_000, "response"), ("7", 30_000, "response"),
+        ("None", 5, "response"), ("None", 20_000, "response")]
+
+
 def test_a_missing_segment_is_reported(spark):
     parts = [parse_archive(r)[0] for r in page_records("urn:page:1", None, b"y" * 500, None, 200, 100)]
     schema = "type string, id string, uri string, digest string, refers_to string, segment int, origin string, total long, block binary"
