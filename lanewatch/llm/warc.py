@@ -7,6 +7,7 @@ to that one. Long records are written in segments, and their HTTP bodies in chun
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A new archive file starts before the last one can grow beyond this size.
+# A new archive file starts before the last one can grow beyond this size, uncompressed.
 ARCHIVE_BYTES = 128 << 20
 _BREAK = b"\r\n\r\n"
 _RECORD = "type string, id string, uri string, digest string, refers_to string, segment int, origin string, total long, block binary"
@@ -58,7 +59,7 @@ def page_records(name: str, uri: str | None, payload: bytes, refers_to: str | No
 def write_archives(
     pages: DataFrame, path: str, least: int = 0, segment_bytes: int = 32_768, chunk_bytes: int = 8_192, name: str = "urn:page:"
 ) -> None:
-    """Write one record per page (columns page_id, url, html) to a new folder ``path``.
+    """Write one record per page (columns page_id, url, html) to gzip archives in a new folder ``path``.
 
     Of equal payloads with at least ``least`` bytes, the page with the largest id is
     a response and the others are revisits that refer to it. A null html is an empty
@@ -89,7 +90,7 @@ def write_archives(
 
     # Spark's text writer stores the bytes as they are and ends each record as the format asks.
     records = linked.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
-    records.write.option("lineSep", _BREAK.decode()) \
+    records.write.option("lineSep", _BREAK.decode()).option("compression", "gzip") \
         .option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // segment_bytes)).text(path)
 
 
@@ -113,7 +114,7 @@ def parse_archive(data: bytes) -> list[tuple]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the uncompressed archives in folder ``path``, segments apart.
+    """Every record of the archives in folder ``path``, compressed with gzip or not, segments apart.
 
     A whole archive passes through one task, so keep archives well below its memory.
     """
@@ -121,7 +122,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def read(batches):
         for batch in batches:
             for data in batch.column(0).to_pylist():
-                records = parse_archive(data)
+                records = parse_archive(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data)
                 for i in range(0, len(records), 1000):
                     part = zip(*records[i : i + 1000], strict=True)
                     types = [pa.string()] * 5 + [pa.int32(), pa.string(), pa.int64(), pa.binary()]
