@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-A passage that the toxic dictionary compresses better speaks like toxic text.
+A word that the toxic dictionary compresses better speaks like toxic text; a
+text's words add up.
 """
 
 from __future__ import annotations
@@ -20,61 +21,105 @@ from lanewatch.llm.samples import labelled_sample
 DICTIONARY_BYTES = 32768
 # Windows are runs of letters in lower case; ASCII marks and digits separate them.
 _FOLD = bytes(ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(128)) + bytes(range(128, 256))
-# Shorter words than this many bytes say nothing: a chance match covers most of them.
-SHORTEST = 5
+# Shorter word starts than this many bytes are too short for zstandard to match.
+SHORTEST = 3
 # Both dictionaries and all windows end with this text: zstandard never matches the
 # last bytes of its input, and this costs both sides the same.
 _TAIL = b"0123456789abcdefghijklmnopqrstuvwxyz"
-# Word windows and their gains that one task remembers.
+# Word windows and their weights that one task remembers.
 _REMEMBERED = 300_000
+# Bytes that the toxic dictionary saves of a word; more count as this many.
+_MOST_SAVED = 15
+# Evidence is calibrated in quarters, from this much against toxicity to this much for it.
+_RANGE = 20
+
+
+def _dictionary(scored: list[tuple[float, bytes]]) -> bytes:
+    """Raw dictionary of the best words or word starts, the best last (cheapest to reach)."""
+    content = b" "
+    for _, word in sorted(scored, reverse=True):
+        if b" " + word in content:
+            continue
+        if len(content) + len(word) + 1 > DICTIONARY_BYTES:
+            break
+        content = b" " + word + content
+    return b"\n" * 8 + content + _TAIL
 
 
-def _dictionary(scored: list[tuple[float, bytes]], share: float = 0.0) -> bytes:
-    """Raw dictionary of the best words, the best last (cheapest to reach).
+def _starts(word: bytes) -> list[bytes]:
+    """The word with a space after it, and all its beginnings that end with a whole character."""
+    ends = [k for k in range(SHORTEST, len(word) + 1) if k == len(word) or word[k] & 0xC0 != 0x80]
+    return [word[:k] for k in ends] + [word + b" "]
 
-    ``share`` is the score that a word needs, as a part of the best word's.
-    """
-    chosen, size, least = [], 0, share * max(scored, default=(0.0,))[0]
-    for score, word in sorted(scored, reverse=True):
-        size += len(word) + 1
-        if size > DICTIONARY_BYTES or score < least:
-            break
-        chosen.append(word)
-    return b"\n" * 8 + b" " + b" ".join(chosen[::-1]) + b" " + _TAIL
+
+def _words(text: bytes) -> set[bytes]:
+    return set(text.translate(_FOLD).split())
 
 
 def _train(texts: list[bytes], toxic: list[int]) -> tuple[bytes, bytes]:
-    """The ordinary dictionary holds its class's most common words, the toxic one the words that set it apart."""
-    words = (Counter(), Counter())
+    """The ordinary dictionary holds its class's most common words, the toxic one what sets it apart.
+
+    Word starts count too, since inflected and compound words rarely return whole.
+    One enters when chance alone would hardly make any of them so frequent in
+    toxic texts; how frequent others are does not matter, so rarer languages count.
+    """
+    words, seen = Counter(), Counter()
+    for text, label in zip(texts, toxic, strict=True):
+        if label:
+            seen.update({start for word in _words(text) for start in _starts(word)})
+        else:
+            words.update(_words(text))
+    n = toxic.count(0) + 0.2, toxic.count(1) + 0.2
+    least = math.log(len(seen) + 1)
+
+    def significance(start: bytes, ordinary: int) -> float:
+        """Minus the logarithm of a bound on the chance of so many toxic texts (Chernoff)."""
+        chance = (ordinary + 0.5) * n[1] / n[0]
+        return seen[start] * (math.log(seen[start] / chance) - 1) + chance if seen[start] > chance else 0.0
+
+    # A start is at least as common as each of its words, which rules most starts out.
+    common: dict[bytes, int] = {start: 0 for start in seen if significance(start, 0) > least}
+    for word, count in words.items():
+        for start in _starts(word):
+            if common.get(start, count) < count:
+                common[start] = count
+    ordinary = {start: 0 for start, count in common.items() if significance(start, count) > least}
+    marked = {word: found for word in words if (found := [s for s in _starts(word) if s in ordinary])}
     for text, label in zip(texts, toxic, strict=True):
-        words[label].update(set(text.translate(_FOLD).split()))
-    n = (toxic.count(0) + 0.2, toxic.count(1) + 0.2)
-    apart = []
-    for word, seen in words[1].items():
-        ratio = (seen + 0.1) / n[1] / ((words[0][word] + 0.1) / n[0])
-        if len(word) >= SHORTEST and ratio > 2:
-            apart.append((seen * math.log(ratio), word))
-    marked = {word for _, word in apart}
-    ordinary = [(seen, word) for word, seen in words[0].items() if len(word) > 2 and word not in marked]
-    return _dictionary(ordinary), _dictionary(apart, 0.2)
+        if not label:
+            for start in {s for word in _words(text) & marked.keys() for s in marked[word]}:
+                ordinary[start] += 1
+    apart = [(score, start) for start, count in ordinary.items() if (score := significance(start, count)) > least]
+    chosen = {start for _, start in apart}
+    rest = [(count, word) for word, count in words.items() if len(word) > 2 and chosen.isdisjoint(marked.get(word, ()))]
+    return _dictionary(rest), _dictionary(apart)
 
 
 class ToxicityModel:
-    """Both dictionaries and the calibrated score of each gain."""
+    """Both dictionaries, the weight of each saving and the calibrated score of each sum of weights."""
 
     def __init__(self, texts: list[bytes], toxic: list[int]) -> None:
+        labels = np.array(toxic, dtype=np.int64)
         self.dictionaries = _train(texts, toxic)
-        self.scores = np.full(1, sum(toxic) / max(1, len(toxic)))
+        # At first a word weighs what the toxic dictionary saves of it.
+        self.weights = list(range(_MOST_SAVED + 1))
+        saved = np.zeros((2, _MOST_SAVED + 1))
+        for text, label in zip(texts, toxic, strict=True):
+            for word in _words(text):
+                saved[label, self.weight(word)] += 1
+        # Then it weighs how much more often words with this saving, or more, stand in toxic texts.
+        usual = (saved[1].sum() + 0.5) / (saved.sum() + 1)
+        share = _rising(saved[1] + usual, saved.sum(axis=0) + 1)
+        self.weights = (np.log(share / (1 - share)) - math.log(usual / (1 - usual))).tolist()
+        self.known = {}
+        # The share of toxic texts at each sum, never falling as sums rise.
         gains = np.array([self.gain(t) for t in texts], dtype=np.int64)
-        labels = np.array(toxic)
-        # The share of toxic texts at each gain or above it up to the next, never falling as gains rise.
-        top = int(gains.max(initial=0))
-        total = np.bincount(gains, minlength=top + 1).astype(float)
-        hits = np.bincount(gains, labels, minlength=top + 1) if len(gains) else np.zeros(1)
-        self.scores = _rising(hits + self.scores[0], total + 1)
+        prior = sum(toxic) / max(1, len(toxic))
+        total = np.bincount(gains, minlength=8 * _RANGE + 1)
+        self.scores = _rising(np.bincount(gains, labels, minlength=len(total)) + prior, total + 1)
 
     def __getstate__(self) -> dict:
-        return {"dictionaries": self.dictionaries, "scores": self.scores}
+        return {"dictionaries": self.dictionaries, "weights": self.weights, "scores": self.scores}
 
     def _compressors(self) -> list:
         if not hasattr(self, "ready"):
@@ -87,25 +132,24 @@ class ToxicityModel:
                 self.ready.append(zstandard.ZstdCompressor(dict_data=shared, compression_params=level).compress)
         return self.ready
 
-    def gain(self, text: bytes) -> int:
-        """The largest share, in fortieths, that the toxic dictionary saves of a one-word window."""
+    def weight(self, word: bytes) -> float:
+        """What a word says for toxicity, by the bytes that the toxic dictionary saves of it."""
         ordinary, toxic = self._compressors()
-        known, best = self.known, 0
-        if len(known) > _REMEMBERED:
-            known.clear()
-        for word in set(text.translate(_FOLD).split()):
-            if len(word) < SHORTEST:
-                continue
-            saved = known.get(word)
-            if saved is None:
-                window = b" " + word + b" " + _TAIL
-                saved = known[word] = 40 * (len(ordinary(window)) - len(toxic(window))) // (len(word) + 2)
-            if saved > best:
-                best = saved
-        return best
+        known = self.known.get(word)
+        if known is None:
+            if len(self.known) > _REMEMBERED:
+                self.known.clear()
+            window = b" " + word + b" " + _TAIL
+            known = self.known[word] = self.weights[min(_MOST_SAVED, max(0, len(ordinary(window)) - len(toxic(window))))]
+        return known
+
+    def gain(self, text: bytes) -> int:
+        """The sum of the weights of a text's distinct words, in quarters above the least."""
+        total = math.fsum(map(self.weight, _words(text)))
+        return round(4 * (min(_RANGE, max(-_RANGE, total)) + _RANGE))
 
     def score(self, text: bytes) -> float:
-        return float(self.scores[min(self.gain(text), len(self.scores) - 1)])
+        return float(self.scores[self.gain(text)])
 
 
 def _rising(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -127,8 +171,8 @@ def score_toxicity(
     The dictionaries and the calibration learn ``toxic`` (0 or 1) from at most
     ``sample`` rows of ``labels`` with a text in ``labelled``. Returns one row per
     input row: the id column, score, and predicted (1 from a score of 0.5). A null
-    or empty text gets the score of a text without toxic words; without labels
-    every score is 0. Other columns are ignored.
+    or empty text gets the score of a text whose words say nothing either way;
+    without labels every score is 0. Other columns are ignored.
     """
     rows = labelled_sample(labelled, labels, "toxic", sample, id_column).select("text", F.col("label").cast("int")).toPandas()
     model = docs.sparkSession.sparkContext.broadcast(ToxicityModel(rows["text"].map(bytes).tolist(), rows["label"].tolist()))

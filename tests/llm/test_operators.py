@@ -161,6 +161,20 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     assert {r.score for r in score_toxicity(docs, docs, learned.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_words_of_a_rarer_language_are_found(spark):
+    rng = random.Random(8)
+    texts, toxic = [], []
+    for i in range(600):  # invented insults: "zonkish" returns whole, "grümpf" only as the start of longer words
+        words = invented(rng, "abcdefghij", 60).split()
+        if i % 3 == 0:
+            words += ["zonkish"] if i % 10 else ["grümpf" + invented(rng, "klmno", 1) for _ in range(3)]
+        texts.append(" ".join(words))
+        toxic.append(int(i % 3 == 0))
+    docs = table(spark, texts)
+    got = {r.doc_id: r.predicted for r in score_toxicity(docs, docs, labels(spark, list(enumerate(toxic))[:400], "toxic")).collect()}
+    assert [got[i] for i in range(600)] == toxic
+
+
 @pytest.mark.parametrize("block", [2048, 5])
 def test_vector_links_equal_those_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(metric_join, "BLOCK", block)
