@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lanewatch.llm.components import connected_components
 from lanewatch.llm.storage import stored
 
-# Vectors whose neighbours one task looks up, and of a cell that it compares them with at a time.
+# About as many vectors of a cell are looked up at a time, among about as many others.
 BLOCK = 2048
 
 
@@ -40,6 +40,24 @@ def _cells(vectors: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.nd
     return own, near
 
 
+def _block_pairs(placed: DataFrame, cell: list[str]) -> DataFrame:
+    """Deal each cell into pairs of blocks: native vectors that ask, and any of its vectors that answer.
+
+    Every native vector meets every vector of its cell in exactly one pair. Both
+    blocks have a bounded size, however crowded the cell is.
+    """
+    sizes = placed.groupBy(*cell).agg(
+        F.ceil(F.count_if("native") / BLOCK).cast("int").alias("askers"), F.ceil(F.count("*") / BLOCK).cast("int").alias("answers")
+    ).where("askers > 0")
+    own = lambda blocks: F.array(F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int"))
+    every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    rows = placed.join(sizes, cell).withColumn("asks", F.explode(F.when(F.col("native"), F.array(F.lit(True), F.lit(False)))
+                                                               .otherwise(F.array(F.lit(False)))))
+    return rows.withColumn("part", F.explode(F.when(F.col("asks"), own("askers")).otherwise(every("askers")))) \
+        .withColumn("against", F.explode(F.when(F.col("asks"), every("answers")).otherwise(own("answers")))) \
+        .select(*cell, "part", "against", "asks", "id", "copies", "v")
+
+
 def near_vectors(
     rows: DataFrame, threshold: float = 0.98, pivots: int = 32, id_column: str = "vec_id", vector: str = "embedding", label: str = "label"
 ) -> DataFrame:
@@ -86,49 +104,45 @@ def near_vectors(
 
     placed = stored(distinct.select("label", "size", "id", "copies", "v").mapInArrow(
         place, "label string, size int, cell int, native boolean, id long, copies long, v array<double>"), "vector-cells")
-    # A crowded cell is searched by several tasks, each for a block of its own vectors.
     cell = ["label", "size", "cell"]
-    parts = placed.groupBy(*cell).agg(F.ceil(F.count_if("native") / BLOCK).cast("int").alias("parts")).where("parts > 0")
-    spread = placed.join(parts, cell).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
-        .withColumn("asks", F.col("native") & (F.pmod(F.xxhash64("id"), F.col("parts")) == F.col("part")))
+    keys = [*cell, "part", "against"]
 
     def search(batches):
         group: list[tuple] = []
 
         def result():
-            ids, copies = np.array([r[5] for r in group]), np.array([r[6] for r in group])
-            vectors = _unit([r[7] for r in group])
-            team = np.arange(len(group))
+            asking, others = ([r for r in group if r[5] == asks] for asks in (True, False))
             out = []
-            asking = np.flatnonzero([r[4] for r in group])
-            for start in range(0, len(asking), 256):
+            if asking and others:
+                ids, copies = np.array([r[6] for r in others]), np.array([r[7] for r in others])
+                vectors, team = _unit([r[8] for r in others]), np.arange(len(others))
+            for start in range(0, len(asking) if others else 0, 256):
                 rows = asking[start : start + 256]
-                close = vectors[rows] @ vectors.T >= threshold
-                close[np.arange(len(rows)), rows] = True
-                for i, near, links in zip(rows, close, close @ copies - 1, strict=True):
+                own = np.array([r[6] for r in rows])[:, None] == ids
+                close = (_unit([r[8] for r in rows]) @ vectors.T >= threshold) | own
+                for row, near, links in zip(rows, close, close @ copies - own.sum(axis=1), strict=True):
                     teams = np.unique(team[near])
                     # One link to each group that this vector joins is enough to connect them.
-                    joined = [int(ids[t]) for t in teams if t != team[i]]
-                    if joined:
+                    joined = [int(ids[t]) for t in teams if ids[t] != row[6]]
+                    if len(teams) > 1:
                         team[np.isin(team, teams)] = teams[0]
-                    out.append((int(ids[i]), int(links), joined))
-            return pa.record_batch({"id": [o[0] for o in out], "n_links": pa.array([o[1] for o in out], pa.int64()),
+                    out.append((row[6], int(links), joined))
+            return pa.record_batch({"id": pa.array([o[0] for o in out], pa.int64()), "n_links": pa.array([o[1] for o in out], pa.int64()),
                                     "joined": pa.array([o[2] for o in out], pa.list_(pa.int64()))})
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if group and group[-1][:4] != row[:4]:
+                if group and group[-1][:5] != row[:5]:
                     yield result()
                     group = []
                 group.append(row)
         if group:
             yield result()
 
-    keys = [*cell, "part"]
-    links = stored(spread.select(*keys, "asks", "id", "copies", "v").repartition(*keys).sortWithinPartitions(*keys, "id")
+    links = stored(_block_pairs(placed, cell).repartition(*keys).sortWithinPartitions(*keys, "id")
                    .mapInArrow(search, "id long, n_links long, joined array<long>"), "vector-links")
     teams = connected_components(links.select(F.col("id").alias("a"), F.explode("joined").alias("b")))
-    firsts = distinct.select(*group, "id").join(links.select("id", "n_links"), "id") \
+    firsts = distinct.select(*group, "id").join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id") \
         .join(teams.withColumnRenamed("node", "id"), "id", "left").select(*group, "n_links", F.coalesce("component", "id").alias("component"))
     known = usable.select("id", *group).join(firsts, group).select("id", "n_links", "component")
     rest = found.where(~(F.col("label").isNotNull() & F.coalesce(sound, F.lit(False)))).select("id", F.lit(0).cast("long"), "id")

@@ -197,6 +197,17 @@ def test_vector_links_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert got == {i: (links[i], forest.root(i), forest.root(i) == i) for i in range(len(rows))}
 
 
+def test_both_sides_of_a_crowded_vector_cell_are_split(spark, monkeypatch):
+    monkeypatch.setattr(metric_join, "BLOCK", 20)
+    rows = [("a", 2, 0, i < 100, i, 1, [1.0, float(i)]) for i in range(300)]
+    placed = spark.createDataFrame(rows, "label string, size int, cell int, native boolean, id long, copies long, v array<double>")
+    pairs = defaultdict(lambda: ([], []))
+    for r in metric_join._block_pairs(placed, ["label", "size", "cell"]).collect():
+        pairs[r.part, r.against][r.asks].append(r.id)
+    assert max(len(side) for pair in pairs.values() for side in pair) <= 50
+    assert sorted((i, j) for others, asking in pairs.values() for i in asking for j in others) == [(i, j) for i in range(100) for j in range(300)]
+
+
 def test_archives_return_every_page(spark, scratch_dir):
     pages = [None, "", "<p>é</p>", "<p>é</p>", "long\r\n\r\nWARC/1.1\r\n" * 9000, "x" * 40_000]
     rows = spark.createDataFrame([(i, f"http://h/{i}" if i else None, h) for i, h in enumerate(pages)], "page_id long, url string, html string")
