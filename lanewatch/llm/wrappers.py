@@ -1,27 +1,25 @@
-"""Main text of web pages, by wrappers inferred from pages of the same host.
+"""Main text of web pages, by what the pages of a host share.
 
-A wrapper is a regular expression without alternatives over a page's tags and
-texts: tags that all pages share, slots for texts, and groups that repeat or may
-be missing. It shows which texts belong to the site's template and which part of
-the page holds what the pages do not share.
+A container of a page is a slot of its host's template. A text that every page
+with this slot repeats there belongs to the template; the article is among the
+texts that vary. All pages of a host are counted.
 """
 
 from __future__ import annotations
 
 import difflib
+import hashlib
 import html
-import json
 import re
-from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.llm.storage import stored
 
-# Pages per host from which its wrapper is inferred. It is applied to every page.
-SAMPLE = 8
+# Different pages that must repeat a text before it counts as part of the template.
+REPEATS = 3
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|select|svg|iframe)\b.*?(?:</\1\s*>|$)"""
@@ -73,12 +71,31 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
-def _beside(path: tuple[str, ...]) -> bool:
-    """Whether a text stands in a menu, notice, advert or other part beside the article."""
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(element.split(" ")[0] in ("article", "main") for element in path)
+
+
+def _wraps(found: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
+    """Containers around most of a page's text (of its articles, if it marks any), not inside an article."""
+    texts = [(path, len(text)) for path, text in found if _in_article(path)] or [(path, len(text)) for path, text in found]
+    held: dict[tuple[str, ...], int] = {}
+    for path, size in texts:
+        for depth in range(1, len(path) + 1):
+            held[path[:depth]] = held.get(path[:depth], 0) + size
+    return {path for path, size in held.items() if 2 * size > sum(size for _, size in texts) and not _in_article(path[:-1])}
+
+
+def _beside(path: tuple[str, ...], wraps: set[tuple[str, ...]]) -> bool:
+    """Whether a text stands in a menu, notice, advert or other part beside the article.
+
+    Names of the page's body, of articles and of what wraps most of the text
+    describe the whole page, such as "has-sidebar".
+    """
     for i, element in enumerate(path):
         tag, _, names = element.partition(" ")
-        inside = any(e.split(" ")[0] in ("article", "main") for e in path[:i])
-        if tag in _ASIDE_TAGS and not (tag == "header" and inside) or names and _ASIDE_WORDS.search(names):
+        if tag in _ASIDE_TAGS and not (tag == "header" and _in_article(path[:i])):
+            return True
+        if tag not in ("body", "main", "article") and _ASIDE_WORDS.search(names) and path[: i + 1] not in wraps:
             return True
     return False
 
@@ -119,79 +136,64 @@ def infer_wrapper(pages: list[str]) -> list[tuple]:
     return wrapper or []
 
 
-def main_region(pages: list[str]) -> list[str]:
-    """The container elements around the host's articles.
+def _code(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
-    It is the deepest place that holds nearly all text that is neither template
-    nor beside the article, and no deeper than an article or main element.
-    """
-    wrapper = infer_wrapper(pages)
-    fixed = {text for _, _, text, mark in wrapper if text and not mark} if len(pages) > 2 else set()
-    weight: Counter = Counter()
-    for page in pages:
-        for path, text in blocks(page):
-            if not _beside(path) and text not in fixed:
-                for depth in range(len(path) + 1):
-                    weight[path[:depth]] += len(text)
-    total = weight[()]
-    region = max((p for p, w in weight.items() if w >= 0.9 * total), key=len, default=())
-    marked = [i for i, element in enumerate(region) if element.split(" ")[0] in ("article", "main")]
-    return list(region[: marked[0] + 1] if marked else region)
 
+def main_text(page: str, template: set[int]) -> str:
+    """The page's article: the texts that are neither beside it nor in the host's template.
+
+    If most of them stand in article or main elements, the others are left out.
+    """
+    found = blocks(page)
+    wraps = _wraps(found)
+    found = [(path, text) for path, text in found if not _beside(path, wraps)]
+    found = [(path, text) for path, text in found if _code(*path, text) not in template] or found
+    inner = [(path, text) for path, text in found if _in_article(path)]
+    if 2 * sum(len(text) for _, text in inner) > sum(len(text) for _, text in found):
+        found = inner
+    return "\n".join(text for _, text in found)
 
-def main_text(page: str, region: list[str] | None) -> str:
-    """The page's article: all blocks of the wrapper's region that are not beside it."""
-    found = [(path, text) for path, text in blocks(page) if not _beside(path)]
-    depth = len(region or [])
-    own = [text for path, text in found if list(path[:depth]) == (region or [])]
-    return "\n".join(own or [text for _, text in found])
 
+def _templates(named: DataFrame) -> DataFrame:
+    """Per host, the codes of the texts that all pages with the same container repeat in it."""
 
-def extract_pages(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    def slots(batches):
+        for batch in batches:
+            out = []
+            for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                whole = _code(page)
+                found = set(blocks(page))
+                out += [(host, _code(*path), _code(*path, text), whole) for path, text in found]
+                out += [(host, _code(*path), None, whole) for path in {path for path, _ in found}]
+            if out:
+                types = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], ["host", "slot", "text", "page"])
+
+    found = named.select("host", "html").mapInArrow(slots, "host string, slot long, text long, page long")
+    # A slot's own row, without a text, counts its pages. Copies of a page are no evidence.
+    counts = stored(found.groupBy("host", "slot", "text").agg(
+        F.count("*").alias("n"), F.approx_count_distinct("page", 0.02).alias("different")).where(f"different >= {REPEATS}"), "page-slots")
+    pages = counts.where("text is null").select("host", "slot", "n")
+    return counts.where("text is not null").join(pages, ["host", "slot", "n"], "left_semi").groupBy("host").agg(F.collect_list("text").alias("template"))
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
     """Extract the main text of each page (columns page_id, url, html).
 
     Returns one row per input row: page_id, url, text (blocks joined by line
     breaks, each with single spaces; empty if there is none) and n_chars. A null
-    page counts as empty. Pages without a host share one wrapper. A page that does
-    not fit its host's wrapper keeps every block outside menus, adverts and the like.
+    page counts as empty. Pages without a host share one template.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"), "page_id", "url"))
-    chosen = named.select("page_id", "url", "host", rank.alias("rank")).where(F.col("rank") <= sample)
-    samples = named.join(chosen.select("page_id", "host").distinct(), ["page_id", "host"], "left_semi").select("host", "html")
-
-    def learn(batches):
-        group: list[tuple] = []
-
-        def result():
-            wrapper = json.dumps(main_region([p for _, p in group[: 2 * sample]]))
-            return pa.record_batch({"host": [group[0][0]], "wrapper": [wrapper]})
-
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if group and group[-1][0] != row[0]:
-                    yield result()
-                    group = []
-                group.append(row)
-        if group:
-            yield result()
-
-    wrappers = stored(samples.repartition("host").sortWithinPartitions("host", F.xxhash64("html"))
-                      .mapInArrow(learn, "host string, wrapper string"), "wrappers")
 
     def extract(batches):
-        known: dict[str | None, list[str] | None] = {None: None}
         for batch in batches:
-            texts = []
-            for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                if wrapper not in known:
-                    if len(known) > 1000:
-                        known = {None: None}
-                    known[wrapper] = json.loads(wrapper)
-                texts.append(main_text(page, known[wrapper]))
+            texts = [main_text(page, set(template or ())) for page, template in
+                     zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.record_batch({"page_id": batch.column(0), "url": batch.column(1), "text": pa.array(texts, pa.string()),
                                    "n_chars": pa.array(map(len, texts), pa.int64())})
 
-    return named.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper") \
+    return named.join(stored(_templates(named), "templates"), "host", "left").select("page_id", "url", "html", "template") \
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -248,3 +248,13 @@ def test_article_without_its_surroundings(spark):
     assert got == {0: "Head & 0\none two\nthree", 1: "Head & 1\nab c\nab c", 2: "Head & 2", 3: "", 4: "plain <text>"}
     marks = [m for _, _, _, m in infer_wrapper([r[2] for r in rows[:3]])]
     assert "+" in marks or "?" in marks
+
+
+def test_pages_without_article_marks_keep_their_text_and_lose_the_template(spark):
+    page = ('<body class="has-sidebar"><div class="wrap"><h1>Headline {0}</h1><div class="box">Read our paper</div>'
+            '<div class="content">' + "long text {0} " * 30 + "</div></div></body>")
+    teaser = '<body><article class="post comments-open">short {0}</article><div class="story">' + "other story {0} " * 30 + "</div></body>"
+    rows = [(i, f"http://h/{i}", (teaser if i > 20 else page).format(i)) for i in range(24)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Headline {i}\n" + " ".join([f"long text {i}"] * 30) for i in range(21))
+    assert all(got[i] == f"short {i}\n" + " ".join([f"other story {i}"] * 30) for i in range(21, 24))
