@@ -12,9 +12,9 @@ a threshold. The join returns each document's connected component.
 4. Cells whose documents still lie in different groups are searched in full.
 
 Within a cell a signature tree finds the pairs to compare; only documents in
-such pairs are compared by their whole texts. A crowded cell is
-split into blocks; the documents of its largest group are dealt over the
-blocks, and the few others go to each of them.
+such pairs are compared by their whole texts. A crowded cell is dealt
+into buckets, and each pair of buckets is searched on its own; documents of its
+largest group only meet the others.
 """
 
 from __future__ import annotations
@@ -151,23 +151,27 @@ def _cell_links(rows: DataFrame, sets: DataFrame, texts: DataFrame, width: int,
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """Deal the rows of each cell (columns cell, id, team) into blocks of bounded size.
+    """Deal the rows of each cell (columns cell, id, team) into blocks of about ``BLOCK`` at most.
 
-    The largest team of a crowded cell is spread over its blocks. Its first
-    member and all other documents go to every block, so each pair from
-    different teams meets in some block.
+    A crowded cell is dealt into buckets of half a block, and a block holds two
+    of them, so each pair of documents from different teams meets in some block.
+    The largest team has buckets of its own, which need not meet each other.
     """
-    teams = rows.groupBy("cell", "team").agg(F.count("*").alias("n"), F.min("id").alias("lead"))
-    cells = teams.groupBy("cell").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "team", "lead")).alias("most")
-    ).where("n > 1").select(
-        "cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
-        F.col("most.team").alias("main"), F.col("most.lead").alias("lead"),
-    )
-    stays = (F.col("team") == F.col("main")) & (F.col("id") != F.col("lead")) & (F.col("blocks") > 1)
-    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    return rows.join(cells, "cell").select("cell", "id", "team", F.explode(F.when(stays, own).otherwise(every)).alias("block"))
+    teams = rows.groupBy("cell", "team").agg(F.count("*").alias("n"))
+    half = lambda n: F.ceil(2 * n / BLOCK).cast("int")
+    most, crowded = F.col("most.n"), F.col("n") > BLOCK
+    cells = teams.groupBy("cell").agg(F.sum("n").alias("n"), F.max(F.struct("n", "team")).alias("most")).where("n > 1").select(
+        "cell", F.when(crowded, F.col("most.team")).alias("main"),
+        F.when(crowded, half(F.col("n") - most)).otherwise(1).alias("others"),
+        F.when(crowded, half(most)).otherwise(0).alias("mains"))
+    inside, total = F.coalesce(F.col("team") == F.col("main"), F.lit(False)), F.col("others") + F.col("mains")
+    bucket = F.when(inside, F.col("others") + F.pmod(F.xxhash64("id"), F.col("mains"))).otherwise(F.pmod(F.xxhash64("id"), F.col("others")))
+    partners = F.when(F.col("others") == 0, F.array().cast("array<int>")).otherwise(
+        F.sequence(F.lit(0), F.when(inside, F.col("others")).otherwise(total) - 1))
+    met = rows.join(cells, "cell").select("cell", "id", "team", total.alias("total"), bucket.alias("own"), F.explode(partners).alias("other"))
+    # Documents of one bucket meet wherever it is paired with another.
+    return met.where("own <> other or total = 1").select(
+        "cell", "id", "team", (F.least("own", "other") * F.col("total") + F.greatest("own", "other")).alias("block"))
 
 
 def ngram_components(

@@ -59,6 +59,19 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent,
     assert got == expected(rows, width, percent)
 
 
+def test_blocks_of_a_crowded_cell_are_bounded_and_every_pair_meets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 40)
+    team = {i: i if i < 200 else 200 for i in range(300)}
+    rows = spark.createDataFrame([(1, i, t) for i, t in team.items()] + [(2, 1, 1), (2, 2, 2)], "cell long, id long, team long")
+    blocks = {}
+    for r in jaccard_join._blocks(rows).collect():
+        blocks.setdefault((r.cell, r.block), []).append(r.id)
+    assert max(map(len, blocks.values())) <= 80
+    met = {(i, j) for (cell, _), ids in blocks.items() if cell == 1 for i in ids for j in ids if team[i] < team[j]}
+    assert met == {(i, j) for i in team for j in team if team[i] < team[j]}
+    assert [sorted(ids) for (cell, _), ids in blocks.items() if cell == 2] == [[1, 2]]
+
+
 def test_no_rows_and_repeated_or_null_ids(spark):
     schema = "doc_id long, text string"
     assert ngram_components(spark.createDataFrame([], schema)).count() == 0
