@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewatch.llm.jaccard_join import ngram_components
 from lanewatch.llm.language import UNKNOWN, identify_language
@@ -18,24 +19,40 @@ from lanewatch.llm.quality import score_quality
 from lanewatch.llm.storage import stored
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents with an id that is not among the rejected ones."""
-    return docs.where("doc_id is not null").join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a stored key of their own, since ids may be missing or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose key is not among the rejected ones (column doc_id)."""
+    return keyed.join(rejected.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in one of the corpus's languages; texts without letters go."""
-    return _without(docs, identify_language(docs, docs).where(f"lang_pred = '{UNKNOWN}'"))
+    keyed = _keyed(docs)
+    return _without(keyed, identify_language(_by_key(keyed), docs).where(f"lang_pred = '{UNKNOWN}'"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the quality rules."""
-    return _without(docs, score_quality(docs, docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("not kept"))
+    keyed = _keyed(docs)
+    return _without(keyed, score_quality(_by_key(keyed), docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("not kept"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its 5-word n-grams."""
-    return _without(docs, ngram_components(docs).where("component_id <> doc_id"))
+    """Keep the document with the smallest id of each group that shares 80% of its 5-word n-grams."""
+    keyed = _keyed(docs)
+    groups = stored(ngram_components(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
+                    .join(keyed.select("row_key", "doc_id"), "row_key"), "document-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return _without(keyed, groups.select(F.col("row_key").alias("doc_id")).join(
+        first.select(F.col("first.row_key").alias("doc_id")), "doc_id", "left_anti"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
