@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.llm.compression import score_toxicity
+from lanewatch.llm.exact_dedup import find_copies
 from lanewatch.llm.jaccard_join import ngram_components
 from lanewatch.llm.language import identify_language
 from lanewatch.llm.metric_join import near_vectors
@@ -86,3 +87,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assemble(read_records(spark, path)).select(
         number("id").alias("page_id"), "payload_bytes", F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"),
         F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), "complete")
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which of the documents with exactly its text stays."""
+    found = find_copies(spark, f"{tables_dir}/documents.parquet", work_dir(spark, "document-copies"))
+    return found.select("doc_id", "keep_id", F.col("copies").alias("group_size"), "kept",
+                        F.lower(F.hex("digest")).alias("text_sha256"), "keep_file", "keep_row")
