@@ -17,6 +17,7 @@ from lanewatch.llm.prefix_bpe import encode_texts
 from lanewatch.llm.quality import score_quality
 from lanewatch.llm.samples import fold_of
 from lanewatch.llm.sharding import shard_documents
+from lanewatch.llm.token_alignment import align_tokenizers
 from lanewatch.llm.warc import assemble, read_records, write_archives
 from lanewatch.llm.wrappers import extract_pages
 from lanewatch.session import work_dir
@@ -94,3 +95,10 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_copies(spark, f"{tables_dir}/documents.parquet", work_dir(spark, "document-copies"))
     return found.select("doc_id", "keep_id", F.col("copies").alias("group_size"), "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"), "keep_file", "keep_row")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))
