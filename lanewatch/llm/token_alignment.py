@@ -32,7 +32,7 @@ from lanewatch.llm.words import grouped
 # is a longer run of white space: it is cut only where a single space and a word follow.
 _PARTS = re.compile(r" +[^ ]+(?:(?<=\s)(?! \S) +[^ ]+)*(?: +\Z)?| +\Z")
 # Different parts that a task remembers before it starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -165,7 +165,9 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_column: s
         key = len(shared.value[1])
         if key not in _READY:
             _READY[key] = Aligner(Vocabularies(*shared.value[0]), shared.value[1])
-        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        # A batch can hold many texts: only some are Python objects at a time.
+        few = (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256))
+        rows = (row for b in few for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for group in grouped(rows, lambda row: len(row[0])):
             found = _READY[key].align([r[0] for r in group])
             n_a, n_b, n_groups, digests, links = zip(*found, strict=True)
