@@ -42,8 +42,13 @@ def _read_on(spark: SparkSession, path: str, folder: str, id_column: str, text_c
              digest: Callable[[Column], Column], files_per_batch: int | None) -> KeyedTable:
     """Run both streams over the files that they have not read yet."""
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass",
-                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    for setting, value in (
+        ("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")),
+        ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"),
+        # Else each partition of the state takes several megabytes before it holds anything.
+        ("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false"),
+    ):
+        session.conf.set(setting, value)
     # Written as a pattern, the path may name a single file as well as a folder.
     reader = session.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
