@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewatch.files import make_folder
 from lanewatch.functions.decode import decode_permissive, decode_strict_flagged, event_time
 from lanewatch.functions.windows import SLIDING_TWO_MINUTES, TUMBLING_MINUTE, WindowSpec
 from lanewatch.operators import aggregates as agg
@@ -134,7 +135,7 @@ def start_upserts(aggregate: DataFrame, table: KeyedTable, checkpoint: str, outp
                   trigger: Trigger | None = None, name: str | None = None) -> StreamingQuery:
     """Run ``aggregate`` and upsert each micro-batch's rows into ``table``."""
     writer = aggregate.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(table.foreach_batch())
+    writer = writer.foreachBatch(table.foreach_batch(aggregate.sparkSession, checkpoint))
     if name:
         writer = writer.queryName(name)
     return (trigger or Trigger()).apply(writer).start()
@@ -144,7 +145,7 @@ def start_snapshots(aggregate: DataFrame, table: SnapshotTable, checkpoint: str,
                     trigger: Trigger | None = None) -> StreamingQuery:
     """Run ``aggregate`` in complete mode, writing the whole result on every trigger."""
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return (trigger or Trigger()).apply(writer.foreachBatch(table.foreach_batch())).start()
+    return (trigger or Trigger()).apply(writer.foreachBatch(table.foreach_batch(aggregate.sparkSession, checkpoint))).start()
 
 
 def start_decode(messages: DataFrame, feed: Feed, fields: list[str], folder: str, checkpoint: str,
@@ -176,12 +177,6 @@ def decoded_readings(spark: SparkSession, feed: Feed, fields: list[str], folder:
     return rows.where(F.col("status") == "accepted").drop("status", "reject", "value")
 
 
-def _make_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` so a stream reading it can start before anything is written there."""
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
-
-
 @dataclass(frozen=True)
 class SlidingProfileJob:
     """One sliding-profile job: which feed, which fields it decodes, and how it aggregates them."""
@@ -209,7 +204,7 @@ def run_sliding_jobs(runs: list[tuple[SlidingProfileJob, DataFrame, KeyedTable,
     decoders, aggregates = [], []
     for job, messages, table, paths in runs:
         if paths.decoded:
-            _make_folder(messages.sparkSession, paths.decoded)
+            make_folder(messages.sparkSession, paths.decoded)
             decoders.append(start_decode(messages, job.feed, list(job.fields), paths.decoded,
                                          paths.checkpoint + "-decode", trigger))
     if trigger.available_now:

@@ -24,7 +24,7 @@ def test_update_mode_final_versions_equal_batch(spark, sf0001, scratch_dir):
     table = pollution_table(f"{scratch_dir}/updates", drop_null_keys=False)
     aggregate = jobs.tumbling_pollution(subscribe(spark, topic, max_files_per_trigger=1))
     jobs.await_all([jobs.start_upserts(aggregate, table, f"{scratch_dir}/cp", "update")])
-    assert len(list((__import__("pathlib").Path(table.path)).glob("batch_id=*"))) >= 5
+    assert len(list((__import__("pathlib").Path(table.path)).glob("*/batch_id=*"))) >= 5
     assert same_multiset(rows_of(table.read(spark)), rows_of(aggregates.lane_pollution_mean(spark, sf0001)))
 
 
