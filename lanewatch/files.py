@@ -54,18 +54,36 @@ def claim_next(spark: SparkSession, path: str) -> int:
     return number
 
 
-def write_once(rows: DataFrame, path: str) -> bool:
-    """Write ``rows`` as the folder ``path``, which appears in one step; false if it was there already.
+def run_number(spark: SparkSession, checkpoint: str, registry: str) -> int:
+    """The number of the streaming job with this checkpoint among those listed in folder ``registry``.
 
-    The rows are written beside it first, under a name that readers skip. The file
-    system must rename folders in one step, as HDFS and local disks do.
+    A new checkpoint gets the next number and keeps it, so a restarted job has
+    its old number, and one that lost its checkpoint a new, higher one.
     """
-    spark = rows.sparkSession
-    if exists(spark, path):
-        return False
-    parent, _, name = path.rpartition("/")
-    staged = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+    known = numbers(spark, f"{checkpoint}/run")
+    if not known:
+        known = [claim_next(spark, registry)]
+        write_marker(spark, f"{checkpoint}/run/{known[0]:06d}")
+    return known[0]
+
+
+def stage(rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` into ``folder`` under a name that readers skip, and return that path."""
+    staged = f"{folder}/_staged-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(staged)
+    return staged
+
+
+def reveal(spark: SparkSession, staged: str, path: str) -> bool:
+    """Give a staged folder its name, in one step; false if the name is taken.
+
+    The file system must rename folders in one step, as HDFS and local disks do.
+    """
     fs, place = _at(spark, staged)
-    # Renaming onto a folder that has appeared meanwhile would put this one inside it.
+    # Renaming onto a folder that exists would put this one inside it.
     return not exists(spark, path) and fs.rename(place, _at(spark, path)[1])
+
+
+def write_once(rows: DataFrame, path: str) -> bool:
+    """Write ``rows`` as the folder ``path``, which appears in one step; false if it was there already."""
+    return not exists(rows.sparkSession, path) and reveal(rows.sparkSession, stage(rows, path.rpartition("/")[0]), path)

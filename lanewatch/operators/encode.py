@@ -45,16 +45,23 @@ def lane_key() -> Column:
 def assign_offsets(messages: DataFrame, partitions: int = 4, first_offset: int = 0) -> DataFrame:
     """Give ``key, value, topic`` rows a partition, offset, send timestamp and timestamp type.
 
-    Offsets are unique and grow in row order within each partition; they
-    need not be consecutive, as with a broker after compaction.
+    Offsets count the messages from ``first_offset`` on in row order, over all
+    partitions together: within each they grow and are unique. The rows are read
+    twice, first to count those of each task; they must come in the same order both times, as from stored files.
     """
+    task = F.spark_partition_id()
+    sizes = dict(messages.groupBy(task.alias("task")).count().collect())
+    firsts = [first_offset]
+    for t in range(max(sizes, default=0)):
+        firsts.append(firsts[-1] + sizes.get(t, 0))
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the row's place in its task
     by = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("value"))
     return messages.select(
         "key",
         "value",
         "topic",
         F.pmod(by, F.lit(partitions)).cast("int").alias("partition"),
-        (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
+        (F.get(F.lit(firsts).cast("array<bigint>"), task) + place).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
     )

@@ -50,7 +50,7 @@ class WriteLog:
         return [f.name for f in self.schema.fields]
 
     def generation(self, spark: SparkSession) -> int:
-        """How often the table has been emptied."""
+        """Number of the last reset, 0 if there was none. Resets and runs are counted together."""
         return max(files.numbers(spark, f"{self.path}/_generations"), default=0)
 
     def folder(self, spark: SparkSession) -> str:
@@ -58,28 +58,23 @@ class WriteLog:
         return f"{self.path}/generation-{self.generation(spark):06d}"
 
     def reset(self, spark: SparkSession) -> None:
-        """Empty the table in one step. Files of earlier generations stay, unread."""
-        files.claim_next(spark, f"{self.path}/_generations")
+        """Empty the table in one step. Files of earlier generations stay, unread. No job may be writing to the table."""
+        files.write_marker(spark, f"{self.path}/_generations/{files.claim_next(spark, f'{self.path}/_runs'):06d}")
 
     def progress(self, spark: SparkSession, job: str) -> str:
         """A checkpoint folder for ``job`` that belongs to the current generation: after a reset the job starts anew."""
         return f"{self.path}/_progress/{self.generation(spark):06d}/{job}"
 
     def first_batch(self, spark: SparkSession, checkpoint: str) -> int:
-        """The write number of batch 0 of the run that keeps its progress in ``checkpoint``.
+        """The write number of batch 0 of the job that keeps its progress in ``checkpoint``.
 
-        A new checkpoint gets the next run number of this table. A checkpoint
-        from before a reset is refused: its job would skip the messages that the
-        emptied table lacks.
+        A checkpoint from before a reset is refused: its job would skip the
+        messages that the emptied table lacks.
         """
-        generation, claimed = self.generation(spark), f"{checkpoint}/table-run"
-        known = [tuple(map(int, n.split("-"))) for n in files.names(spark, claimed) if n[0].isdigit()]
-        if not known:
-            known = [(generation, files.claim_next(spark, f"{self.path}/_runs"))]
-            files.write_marker(spark, f"{claimed}/{known[0][0]:06d}-{known[0][1]:06d}")
-        if known[0][0] != generation:
+        run = files.run_number(spark, checkpoint, f"{self.path}/_runs")
+        if run < self.generation(spark):
             raise ValueError(f"{checkpoint} holds the progress of a job on {self.path} from before the table was emptied")
-        return known[0][1] << RUN_SHIFT
+        return run << RUN_SHIFT
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as write number ``batch_id``; writing the same number again replaces it."""

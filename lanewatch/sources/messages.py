@@ -3,16 +3,20 @@
 A topic is either a Kafka topic (``kafka_servers`` given; needs the Kafka
 connector on the classpath) or a *topic folder*: parquet files holding the
 Kafka record columns ``key, value, topic, partition, offset, timestamp,
-timestamp_type``. Publishing appends new files to the folder, and a streaming
-subscription picks up each new file exactly once, tracked by the query's
+timestamp_type``. Each publication is a sub-folder that appears in one step once
+all its messages are written, so readers never see half of one, and a streaming
+subscription picks up each file exactly once, tracked by the query's
 checkpoint -- the same contract a Kafka source gives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch import files
 from lanewatch.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 
@@ -41,14 +45,17 @@ def subscribe(
     kafka_servers: str | None = None,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    start_file: str | None = None,
 ) -> DataFrame:
     """Unbounded read of one topic, all message columns kept; keys are carried, not interpreted.
 
     With ``kafka_servers`` this is the Kafka source (``starting`` is passed as
     ``startingOffsets``; ``min_partitions`` splits busy topic partitions over
     more tasks, as one constant message key puts a whole feed in one). Otherwise ``source`` is a topic folder (or a folder
-    of tables narrowed with ``file_glob``) read from its earliest file;
-    ``starting='latest'`` is served by :func:`from_latest_offsets`.
+    of tables narrowed with ``file_glob``) read from its earliest file.
+    ``starting='latest'`` skips the messages that are there when the job starts for
+    the first time. Kafka's source keeps that position in the job's checkpoint; for
+    a folder, ``start_file`` names where to keep it, best beside the checkpoint.
     """
     if kafka_servers:
         reader = (
@@ -66,57 +73,63 @@ def subscribe(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    # Publications are sub-folders of a topic folder; a folder of tables is read without its sub-folders.
+    reader = reader.option("pathGlobFilter", file_glob) if file_glob else reader.option("recursiveFileLookup", "true")
     df = reader.parquet(source)
     if topic:
         df = df.where(F.col("topic") == topic)
     if starting == "latest":
-        df = from_latest_offsets(spark, df, read_messages(spark, source, topic) if not file_glob
-                                 else spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
-                                 .parquet(source))
+        if not start_file:
+            raise ValueError("starting at the latest messages of a folder needs a start_file")
+        present = spark.read.schema(MESSAGE_SCHEMA)
+        present = present.option("pathGlobFilter", file_glob) if file_glob else present.option("recursiveFileLookup", "true")
+        df = df.where(~_before_start(spark, present.parquet(source), start_file))
     return df
 
 
-def latest_offsets(existing: DataFrame) -> DataFrame:
-    """Next offset to read per (topic, partition): one past the largest offset present now."""
-    return existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_start"))
-
-
-def from_latest_offsets(spark: SparkSession, stream: DataFrame, existing: DataFrame) -> DataFrame:
-    """Narrow a message stream to messages past the offsets present when it starts.
+def _before_start(spark: SparkSession, present: DataFrame, start_file: str) -> Column:
+    """Whether a message was there already when ``start_file`` was first asked for.
 
-    The start positions are fixed once, as a small static table with one row
-    per partition, and joined to the stream; partitions that appear later are
-    read from their first message.
+    The next offset of each topic partition is stored once and read again at every
+    later start, so messages sent while the job is down are not skipped. Partitions that
+    were empty then are read from their first message. As a plain condition, it
+    lets the scan skip files that hold only older messages.
     """
-    starts = spark.createDataFrame(latest_offsets(existing).collect(), "topic string, partition int, _start long")
-    joined = stream.join(F.broadcast(starts), ["topic", "partition"], "left")
-    return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
+    if not files.exists(spark, start_file):
+        ends = present.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start"))
+        files.write_once(ends.coalesce(1), start_file)
+    starts = spark.read.schema("topic string, partition int, start long").parquet(start_file).collect()
+    old = F.lit(False)
+    for row in starts:  # one per topic partition
+        old = old | ((F.col("topic") == row.topic) & (F.col("partition") == row.partition) & (F.col("offset") < row.start))
+    return old
 
 
 def next_offset(spark: SparkSession, topic_dir: str) -> int:
     """First offset free in a topic folder: one past its largest offset (0 for a new folder).
 
-    Reads only the offset column; publishing continues after it, so appended
-    messages never reuse an offset.
+    Each publication carries the offset after it in its name, so no message is read.
     """
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(topic_dir)
-    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
-        return 0
-    top = read_messages(spark, topic_dir).agg(F.max("offset")).first()[0]
-    return 0 if top is None else int(top) + 1
+    ends = [n.rpartition("-")[2] for n in files.names(spark, topic_dir) if not n.startswith("_")]
+    return max((int(n) for n in ends if n.isdigit()), default=0)
 
 
-def publish(messages: DataFrame, topic_dir: str | None = None, kafka_servers: str | None = None) -> None:
+def publish(messages: DataFrame, topic_dir: str | None = None, kafka_servers: str | None = None, name: str | None = None) -> None:
     """Publish ``key, value, topic`` rows (plus any record columns present).
 
-    To Kafka when ``kafka_servers`` is given, else appended as new files to
-    ``topic_dir``. A topic folder needs partition, offset and timestamp; use
-    :func:`lanewatch.operators.encode.assign_offsets` to give them.
+    To Kafka when ``kafka_servers`` is given, else to ``topic_dir``, where they
+    appear all at once. A topic folder needs partition, offset and timestamp; use
+    :func:`lanewatch.operators.encode.assign_offsets` to give them. Publishing under
+    a ``name`` that is in the folder already changes nothing, so a repeated step
+    sends no message twice. Only one job at a time may publish to a folder.
     """
     if kafka_servers:
         cols = [c for c in ("key", "value", "topic", "partition") if c in messages.columns]
         messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
         return
-    messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(topic_dir)
+    spark = messages.sparkSession
+    name = name or uuid.uuid4().hex
+    if not any(n.startswith(f"{name}-") for n in files.names(spark, topic_dir)):
+        staged = files.stage(messages.select(*MESSAGE_COLUMNS), topic_dir)
+        last = spark.read.schema(MESSAGE_SCHEMA).parquet(staged).agg(F.max("offset")).first()[0]
+        files.reveal(spark, staged, f"{topic_dir}/{name}-{0 if last is None else last + 1:018d}")

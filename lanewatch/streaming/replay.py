@@ -1,10 +1,10 @@
 """Streaming replay: CSV export files arriving in a folder become topic messages.
 
 Each micro-batch types its lines, quarantines the invalid ones and publishes
-the valid ones. Both outputs of batch N go to folders named for N and are
-overwritten if N runs again, and the checkpoint records which files each
-batch took -- so after a stop and restart no line is published twice or
-lost.
+the valid ones. Both outputs appear as a whole, under a name made of the job's
+run and the batch; a batch that runs again finds its name taken and sends nothing. The
+checkpoint records which files each batch took -- so after a stop and restart no
+line is published twice or lost.
 """
 
 from __future__ import annotations
@@ -13,26 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewatch.files import run_number, write_once
 from lanewatch.functions.normalize import flag_lines
 from lanewatch.operators.encode import DEFAULT_KEY, assign_offsets, to_messages
-from lanewatch.schemas import MESSAGE_COLUMNS, Feed
+from lanewatch.schemas import Feed
+from lanewatch.sources.messages import next_offset, publish
 from lanewatch.sources.trace import stream_trace_csv
 from lanewatch.streaming.jobs import Trigger
 
-# Offsets of batch N start at N << OFFSET_BATCH_SHIFT, above any row id of an earlier batch.
-OFFSET_BATCH_SHIFT = 44
 
-
-def publish_batch(batch: DataFrame, batch_id: int, feed: Feed, topic_dir: str, quarantine_dir: str,
+def publish_batch(batch: DataFrame, name: str, feed: Feed, topic_dir: str, quarantine_dir: str,
                   topic: str | None, key, partitions: int) -> None:
-    """Publish one micro-batch of flagged lines: valid ones as messages, invalid ones to quarantine."""
-    batch = batch.persist()
+    """Publish one micro-batch of flagged lines as ``name``: valid ones as messages, invalid ones to quarantine."""
+    spark, batch = batch.sparkSession, batch.persist()
     try:
-        valid = batch.where(F.col("reject").isNull())
-        messages = assign_offsets(to_messages(valid, feed, topic, key), partitions, int(batch_id) << OFFSET_BATCH_SHIFT)
-        messages.select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(f"{topic_dir}/batch_id={int(batch_id):012d}")
         invalid = batch.where(F.col("reject").isNotNull()).select("source_file", "reject", "raw")
-        invalid.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={int(batch_id):012d}")
+        write_once(invalid, f"{quarantine_dir}/{name}")
+        messages = to_messages(batch.where(F.col("reject").isNull()), feed, topic, key)
+        publish(assign_offsets(messages, partitions, next_offset(spark, topic_dir)), topic_dir, name=name)
     finally:
         batch.unpersist()
 
@@ -43,8 +41,10 @@ def stream_trace_to_topic(spark: SparkSession, csv_dir: str, feed: Feed, topic_d
     """Start replaying CSV files that arrive in ``csv_dir`` (oldest first) to the topic folder ``topic_dir``."""
     flagged = flag_lines(stream_trace_csv(spark, csv_dir, feed, files_per_batch), feed)
 
+    run = run_number(spark, checkpoint, f"{topic_dir}/_runs")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, batch_id, feed, topic_dir, quarantine_dir, topic, key, partitions)
+        publish_batch(batch, f"run-{run:06d}-batch-{batch_id:012d}", feed, topic_dir, quarantine_dir, topic, key, partitions)
 
     writer = flagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return (trigger or Trigger()).apply(writer).start()
