@@ -34,6 +34,12 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(place)) if fs.exists(place) else []
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the caller has made itself, in this run."""
+    fs, place = _at(spark, path)
+    fs.delete(place, True)
+
+
 def numbers(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
     """The numbers N of all entries ``<prefix>N`` in ``path``, ascending."""
     rest = [n[len(prefix):] for n in names(spark, path) if n.startswith(prefix)]

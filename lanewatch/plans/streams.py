@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.plans.aggregates import EMISSION_TABLE, POSITION_TABLE
+from lanewatch.plans.trace import backfill_pollution_from_trace
 from lanewatch.schemas import LANE_MEASURES, MESSAGE_COLUMNS, POLLUTION_SCHEMA
 from lanewatch.session import work_dir
-from lanewatch.sinks.keyed_table import SnapshotTable, pollution_table, register_result_tables, traffic_table
-from lanewatch.sources.messages import subscribe
+from lanewatch.sinks.keyed_table import SnapshotTable, pollution_table, register_result_tables, reset_result_tables, traffic_table
+from lanewatch.sources.messages import read_message_table, subscribe
 from lanewatch.streaming import jobs
 from lanewatch.streaming.jobs import JobPaths, Trigger
+from lanewatch.streaming.partition_watermarks import sliding_job_by_partition
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -105,6 +107,21 @@ def tumbling_pollution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single(spark, tables_dir, "tumbling", "pollution")
 
 
+def reset_and_refill_pollution_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty a filled pollution table at its place and fill it afresh from the emission topic, as a new deployment does.
+
+    The table first holds the means of the CSV export. Nothing of them is left afterwards.
+    """
+    root = work_dir(spark, "refill")
+    names = ("pollution",)
+    table = register_result_tables(spark, "lanes_refill", root, names=names)["pollution"]
+    table.write_batch(backfill_pollution_from_trace(spark, tables_dir), 0)
+    table = reset_result_tables(spark, "lanes_refill", root, names=names)["pollution"]
+    stream = topic_stream(spark, tables_dir, EMISSION_TABLE)
+    jobs.supervise(spark, jobs.tumbling_pollution_job(stream, table, JobPaths(table.progress(spark, "pollution"))))
+    return table.read(spark)
+
+
 def tumbling_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming job: position topic to sketched distinct vehicles per lane and minute, upserted into the traffic table."""
     return _single(spark, tables_dir, "tumbling", "traffic")
@@ -120,6 +137,16 @@ def sliding_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single(spark, tables_dir, "sliding", "traffic")
 
 
+def sliding_traffic_partition_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming job: reading counts per sliding send-time window, closed once every topic partition has passed its end."""
+    root = work_dir(spark, "partition-watermarks")
+    table = traffic_table(root + "/traffic")
+    queries = sliding_job_by_partition(jobs.SLIDING_TRAFFIC, topic_stream(spark, tables_dir, POSITION_TABLE),
+                                       read_message_table(spark, tables_dir, POSITION_TABLE), table, JobPaths(root + "/checkpoint"))
+    jobs.supervise(spark, queries)
+    return table.read(spark)
+
+
 def write_final_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each closed sliding traffic window appended once to the keyed traffic table."""
     return _single(spark, tables_dir, "sliding", "traffic")

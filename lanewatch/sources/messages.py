@@ -87,20 +87,26 @@ def subscribe(
     return df
 
 
+def first_ends(spark: SparkSession, present: DataFrame, path: str) -> DataFrame:
+    """The next free offset (``start``) of each topic partition, as of the first call with this ``path``.
+
+    It is stored there once and read again at every later call.
+    """
+    if not files.exists(spark, path):
+        ends = present.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start"))
+        files.write_once(ends.coalesce(1), path)
+    return spark.read.schema("topic string, partition int, start long").parquet(path)
+
+
 def _before_start(spark: SparkSession, present: DataFrame, start_file: str) -> Column:
-    """Whether a message was there already when ``start_file`` was first asked for.
+    """Whether a message was there already at the first start.
 
-    The next offset of each topic partition is stored once and read again at every
-    later start, so messages sent while the job is down are not skipped. Partitions that
+    Messages sent while the job is down are not skipped, and partitions that
     were empty then are read from their first message. As a plain condition, it
     lets the scan skip files that hold only older messages.
     """
-    if not files.exists(spark, start_file):
-        ends = present.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start"))
-        files.write_once(ends.coalesce(1), start_file)
-    starts = spark.read.schema("topic string, partition int, start long").parquet(start_file).collect()
     old = F.lit(False)
-    for row in starts:  # one per topic partition
+    for row in first_ends(spark, present, start_file).collect():  # one per topic partition
         old = old | ((F.col("topic") == row.topic) & (F.col("partition") == row.partition) & (F.col("offset") < row.start))
     return old
 
