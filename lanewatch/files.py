@@ -34,6 +34,16 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(place)) if fs.exists(place) else []
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, without a byte order mark; only its beginning is read."""
+    fs, place = _at(spark, path)
+    stream = fs.open(place)
+    try:
+        return (spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or "").removeprefix("\ufeff")
+    finally:
+        stream.close()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder. Only for folders that the caller has made itself, in this run."""
     fs, place = _at(spark, path)

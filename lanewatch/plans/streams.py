@@ -11,21 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lanewatch.plans.aggregates import EMISSION_TABLE, POSITION_TABLE
 from lanewatch.plans.trace import backfill_pollution_from_trace
-from lanewatch.schemas import LANE_MEASURES, MESSAGE_COLUMNS, POLLUTION_SCHEMA
+from lanewatch.schemas import LANE_MEASURES, MESSAGE_COLUMNS, MESSAGE_SCHEMA, NUMBERED_MESSAGE_SCHEMA, POLLUTION_SCHEMA, POSITIONS
 from lanewatch.session import work_dir
 from lanewatch.sinks.keyed_table import SnapshotTable, pollution_table, register_result_tables, reset_result_tables, traffic_table
 from lanewatch.sources.messages import read_message_table, subscribe
 from lanewatch.streaming import jobs
+from lanewatch.streaming.archive import archived, numbered_archive, payload_archive, start_archive
 from lanewatch.streaming.jobs import JobPaths, Trigger
 from lanewatch.streaming.partition_watermarks import sliding_job_by_partition
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def topic_stream(spark: SparkSession, tables_dir: str, table: str, schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
     """The message table ``table`` of ``tables_dir`` as a stream from its earliest message."""
-    return subscribe(spark, tables_dir, file_glob=f"{table}.parquet")
+    return subscribe(spark, tables_dir, file_glob=f"{table}.parquet", schema=schema)
 
 
 def subscribe_fcd_from_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +154,23 @@ def write_final_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single(spark, tables_dir, "sliding", "traffic")
 
 
+def archive_position_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming job: the history of the position topic, each reading once however often it was delivered."""
+    root = work_dir(spark, "archive")
+    table = payload_archive(root + "/readings", POSITIONS)
+    jobs.supervise(spark, [start_archive(topic_stream(spark, tables_dir, POSITION_TABLE), POSITIONS, table, root + "/rejected", root + "/checkpoint")])
+    return archived(spark, table)
+
+
+def store_numbered_readings_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming job: position readings by their sender's number, the first delivery of each with the count of all."""
+    root = work_dir(spark, "numbered")
+    table = numbered_archive(root + "/readings", POSITIONS)
+    stream = topic_stream(spark, tables_dir, "numbered_fcd_messages", NUMBERED_MESSAGE_SCHEMA)
+    jobs.supervise(spark, [start_archive(stream, POSITIONS, table, root + "/rejected", root + "/checkpoint")])
+    return archived(spark, table)
+
+
 def stacked_tables(pollution: DataFrame, traffic: DataFrame) -> DataFrame:
     """Both result tables in one frame, told apart by ``table_name``."""
     measures = [F.col(m) for m in LANE_MEASURES]

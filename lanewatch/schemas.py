@@ -101,6 +101,10 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
+# Message records whose senders number them.
+NUMBERED_MESSAGE_SCHEMA = T.StructType(
+    [*MESSAGE_SCHEMA.fields, T.StructField("producer_id", T.LongType()), T.StructField("sequence", T.LongType())]
+)
 
 # Committed read positions of consumer groups.
 OFFSET_COMMIT_SCHEMA = T.StructType(

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lanewatch import files
 from lanewatch.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
@@ -46,6 +47,7 @@ def subscribe(
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
     start_file: str | None = None,
+    schema: T.StructType = MESSAGE_SCHEMA,
 ) -> DataFrame:
     """Unbounded read of one topic, all message columns kept; keys are carried, not interpreted.
 
@@ -55,7 +57,8 @@ def subscribe(
     of tables narrowed with ``file_glob``) read from its earliest file.
     ``starting='latest'`` skips the messages that are there when the job starts for
     the first time. Kafka's source keeps that position in the job's checkpoint; for
-    a folder, ``start_file`` names where to keep it, best beside the checkpoint.
+    a folder, ``start_file`` names where to keep it, best beside the checkpoint. ``schema``
+    lists the columns of a folder whose messages carry more than the usual ones.
     """
     if kafka_servers:
         reader = (
@@ -70,7 +73,7 @@ def subscribe(
             reader = reader.option("minPartitions", min_partitions)
         df = reader.load()
         return df.select(*MESSAGE_COLUMNS[:-1], F.col("timestampType").alias("timestamp_type"))
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # Publications are sub-folders of a topic folder; a folder of tables is read without its sub-folders.

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["fcd_messages", "emission_messages", "fcd_trace", "emission_trace", "offset_commits"]
+TABLES = ["fcd_messages", "emission_messages", "fcd_trace", "emission_trace", "offset_commits", "numbered_fcd_messages"]
 
 
 def norm(v):
