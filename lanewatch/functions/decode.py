@@ -33,6 +33,23 @@ INT_MAX = 2147483647
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# A number outside of strings, with everything since the number before it.
+NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,}\]])'
+# What the parser makes of numbers that it may have spelled anew: fractions, exponents, a negative zero.
+RESPELLED = r"^-?(0|[0-9]+\.[0-9]+.*|[0-9]+[eE].*|Infinity)$"
+
+
+def as_sent(text: Column, name: str, parsed: Column) -> Column:
+    """The text of field ``name`` as it stands in the payload, given what the parser made of it.
+
+    The parser turns a number into text by its value, so 7.50 becomes 7.5. In the
+    few payloads where that can have happened, all numbers are put in quotes and the payload is parsed again.
+    """
+    quoted = F.regexp_replace(text, NUMBER, '$1"$2"')
+    again = F.from_json(quoted, T.StructType([T.StructField(name, T.StringType())]), JSON_OPTIONS)
+    return F.when(parsed.rlike(RESPELLED), again[name]).otherwise(parsed)
+
+
 def payload_text(value: str | Column = "value") -> Column:
     """The message value as UTF-8 text; text with more than one JSON value becomes an open brace, which is broken JSON.
 
@@ -95,7 +112,8 @@ def decode_strict_flagged(
     raw = F.from_json(text, _strict_struct(feed, parsed_names), {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
     keep_cols = _keep_columns(messages, keep)
     nonempty = messages.where(F.col("value").isNotNull() & (F.length(F.trim(text)) > 0))
-    rows = nonempty.select(*keep_cols, F.inline(F.array(raw)))
+    text_id = feed.strict_id_as_text and "vehicle_id" in wanted
+    rows = nonempty.select(*keep_cols, *([text.alias("_payload")] * text_id), F.inline(F.array(raw)))
 
     id_ok = F.lit(True)
     if checks_id:
@@ -109,6 +127,8 @@ def decode_strict_flagged(
         c = F.col(name)
         if name == "vehicle_id" and checks_id:
             typed.append(F.when(id_ok, F.coalesce(c.try_cast("double").cast("int"), F.lit(0))).alias(name))
+        elif name == "vehicle_id":
+            typed.append(as_sent(F.col("_payload"), name, c).alias(name))
         elif feed.field_type(name) == "double":
             typed.append(c.try_cast("double").alias(name))
         else:

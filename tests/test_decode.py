@@ -57,6 +57,20 @@ def test_strict_text_id_keeps_the_json_text(messages):
     assert got[0] == "7" and got[4] == "7.5" and got[5] == "veh1" and got[1] is None
 
 
+SENT_IDS = [
+    ('{"vehicle_id":7.50}', "7.50"), ('{"vehicle_id" : 1e2 ,"vehicle_CO":2}', "1e2"), ('{"vehicle_id":-0}', "-0"), ('{"vehicle_id":"7.50"}', "7.50"),
+    ('{"vehicle\\u005fid":12.10}', "12.10"), ('{"x":{"vehicle_id":1.50,"y":[2.0]},"vehicle_id":3.70}', "3.70"),
+    ('{"x":"\\"vehicle_id\\":1.50,","vehicle_id":2.50}', "2.50"), ('{"vehicle_id":100000000000000000000.0}', "100000000000000000000.0"),
+    ('{"vehicle_id":7}', "7"), ('{"vehicle_id":null}', None), ('{"vehicle_id":07.50}', "bad_json"), ('{"vehicle_id":7.5.0}', "bad_json"),
+]
+
+
+def test_text_ids_keep_the_numbers_own_characters(spark):
+    sent = spark.createDataFrame([(i, v.encode()) for i, (v, _) in enumerate(SENT_IDS)], "offset long, value binary")
+    got = {r.offset: r.reject or r.vehicle_id for r in decode_strict_flagged(sent, TEXT_ID, keep=["offset"]).collect()}
+    assert got == {i: expected for i, (_, expected) in enumerate(SENT_IDS)}
+
+
 def test_unusable_times_are_null(spark):
     from lanewatch.functions.decode import event_time
 
