@@ -8,7 +8,7 @@ window with no readings yields no row. ``date`` is the window start.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.windows import WindowSpec
@@ -46,22 +46,15 @@ def lane_distinct_vehicles(
     exact: bool = True,
     rsd: float = SKETCH_RSD,
     lane_col: str = "vehicle_lane",
-    streaming: bool = False,
 ) -> DataFrame:
     """Distinct non-null vehicle ids per window and lane as ``vehicleCount`` (int).
 
     ``exact=False`` uses the HyperLogLog++ sketch, whose state per group is a
-    fixed few hundred bytes however many vehicles pass. Exact counting in a
-    stream keeps the set of ids per group (``collect_set``), as streaming
-    aggregation does not support ``count(DISTINCT ...)``.
+    fixed few hundred bytes however many vehicles pass. Streams support only the
+    sketch; :func:`lanewatch.streaming.jobs.exact_traffic_job` counts exactly.
     """
     vid = F.col("vehicle_id")
-    if not exact:
-        count: Column = F.approx_count_distinct(vid, rsd)
-    elif streaming:
-        count = F.size(F.collect_set(vid))
-    else:
-        count = F.count_distinct(vid)
+    count = F.count_distinct(vid) if exact else F.approx_count_distinct(vid, rsd)
     agg = _grouped(readings, time_col, spec, lane_col).agg(count.cast("int").alias("vehicleCount"))
     return _finish(agg, ["vehicleCount"])
 

@@ -53,9 +53,8 @@ def running_updates_pollution(spark: SparkSession, tables_dir: str) -> DataFrame
 def running_updates_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct vehicles per lane and minute in update mode; the last version of each group."""
     root = work_dir(spark, "running-traffic")
-    table = traffic_table(root + "/updates", drop_null_keys=False)
-    aggregate = jobs.tumbling_traffic(topic_stream(spark, tables_dir, POSITION_TABLE), exact=True)
-    jobs.await_all([jobs.start_upserts(aggregate, table, root + "/checkpoint", "update")])
+    table = traffic_table(root + "/updates", drop_null_keys=False, additions=True)
+    jobs.await_all(jobs.exact_traffic_job(topic_stream(spark, tables_dir, POSITION_TABLE), table, JobPaths(root + "/checkpoint")))
     return table.read(spark)
 
 

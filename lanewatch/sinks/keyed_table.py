@@ -95,7 +95,8 @@ class KeyedTable(WriteLog):
     """A keyed table at ``path`` with columns ``schema`` and primary key ``key``.
 
     ``least``: keep the row with the smallest values in these columns instead of the
-    last one written. ``totals``: columns that are added up over all writes.
+    last one written. ``totals``: columns that are added up over all writes; a job that
+    lost its checkpoint must fill such a table from empty, or it adds everything twice.
     """
 
     key: list[str] = field(default_factory=lambda: list(RESULT_KEY))
@@ -146,7 +147,7 @@ class KeyedTable(WriteLog):
         """Per key, the row of ``log`` that stays."""
         values = [c for c in self.columns if c not in self.key and c not in self.totals]
         stays = F.min_by(F.struct(*values), F.struct(*self.least)) if self.least else F.max_by(F.struct(*values), F.col(BATCH))
-        latest = log.groupBy(*self.key).agg(stays.alias("_row"), *[F.sum(c).alias(c) for c in self.totals])
+        latest = log.groupBy(*self.key).agg(stays.alias("_row"), *[F.sum(c).cast(self.schema[c].dataType).alias(c) for c in self.totals])
         return latest.select(*self.key, *self.totals, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*self.columns)
 
     def latest_sql(self, log_table: str) -> str:
@@ -163,8 +164,9 @@ def pollution_table(path: str, drop_null_keys: bool = True) -> KeyedTable:
     return KeyedTable(path, POLLUTION_SCHEMA, drop_null_keys=drop_null_keys)
 
 
-def traffic_table(path: str, drop_null_keys: bool = True) -> KeyedTable:
-    return KeyedTable(path, TRAFFIC_SCHEMA, drop_null_keys=drop_null_keys)
+def traffic_table(path: str, drop_null_keys: bool = True, additions: bool = False) -> KeyedTable:
+    """``additions``: each write adds to the vehicle counts instead of replacing them."""
+    return KeyedTable(path, TRAFFIC_SCHEMA, drop_null_keys=drop_null_keys, totals=("vehicleCount",) if additions else ())
 
 
 class SnapshotTable(WriteLog):

@@ -25,14 +25,15 @@ and a replayed batch rewrites the same rows.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-
+from collections import Counter, defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from lanewatch.files import make_folder
 from lanewatch.functions.decode import decode_permissive, decode_strict_flagged, event_time
@@ -85,14 +86,17 @@ def tumbling_pollution(messages: DataFrame, spec: WindowSpec = TUMBLING_MINUTE,
     return agg.lane_measures(rows, "t", spec, "mean")
 
 
-def tumbling_traffic(messages: DataFrame, spec: WindowSpec = TUMBLING_MINUTE, exact: bool = False,
-                     watermark: str | None = None) -> DataFrame:
-    """Distinct vehicles per lane and payload-time window: sketched, or exact (sets of ids in state)."""
+def _positions_in_time(messages: DataFrame) -> DataFrame:
     rows = decode_permissive(messages, POSITIONS, ["timestep_time", "vehicle_id", "vehicle_lane"], keep=[])
-    rows = rows.withColumn("t", event_time("timestep_time")).where(F.col("t").isNotNull())
+    return rows.withColumn("t", event_time("timestep_time")).where(F.col("t").isNotNull())
+
+
+def tumbling_traffic(messages: DataFrame, spec: WindowSpec = TUMBLING_MINUTE, watermark: str | None = None) -> DataFrame:
+    """Sketched number of distinct vehicles per lane and payload-time window."""
+    rows = _positions_in_time(messages)
     if watermark:
         rows = rows.withWatermark("t", watermark)
-    return agg.lane_distinct_vehicles(rows, "t", spec, exact=exact, streaming=True)
+    return agg.lane_distinct_vehicles(rows, "t", spec, exact=False)
 
 
 POLLUTION_FIELDS = ("vehicle_lane", *MEASURES)
@@ -132,10 +136,13 @@ def sliding_traffic(messages: DataFrame, spec: WindowSpec = SLIDING_TWO_MINUTES,
 
 
 def start_upserts(aggregate: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str,
-                  trigger: Trigger | None = None, name: str | None = None) -> StreamingQuery:
-    """Run ``aggregate`` and upsert each micro-batch's rows into ``table``."""
+                  trigger: Trigger | None = None, name: str | None = None,
+                  prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Run ``aggregate`` and upsert each micro-batch's rows, after ``prepare``, into ``table``."""
+    late_rows(aggregate.sparkSession)
+    upsert = table.foreach_batch(aggregate.sparkSession, checkpoint)
     writer = aggregate.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(table.foreach_batch(aggregate.sparkSession, checkpoint))
+    writer = writer.foreachBatch(lambda batch, batch_id: upsert(prepare(batch), batch_id))
     if name:
         writer = writer.queryName(name)
     return (trigger or Trigger()).apply(writer).start()
@@ -239,6 +246,23 @@ def tumbling_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths
     return [start_upserts(aggregate, table, paths.checkpoint, "update", trigger)]
 
 
+def exact_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
+                      trigger: Trigger | None = None, window: WindowSpec = TUMBLING_MINUTE) -> list[StreamingQuery]:
+    """Position topic -> exact number of distinct vehicles per lane and window.
+
+    The state holds one small row per vehicle, lane and window, so no row grows
+    with the number of vehicles and a busy lane spreads over all tasks. Each
+    micro-batch adds the vehicles it saw first to ``table``, which must add up its counts.
+    """
+    seen = _positions_in_time(messages).select(
+        window.column("t")["start"].alias("date"), F.col("vehicle_lane").alias("laneId"), "vehicle_id").dropDuplicates()
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("date", "laneId").agg(F.count("vehicle_id").cast("int").alias("vehicleCount"))
+
+    return [start_upserts(seen, table, paths.checkpoint, "append", trigger, prepare=count)]
+
+
 SLIDING_POLLUTION = SlidingProfileJob(EMISSIONS, POLLUTION_FIELDS, sliding_pollution)
 SLIDING_TRAFFIC = SlidingProfileJob(POSITIONS, TRAFFIC_FIELDS, sliding_traffic)
 
@@ -263,13 +287,45 @@ def sliding_traffic_job(messages: DataFrame, table: KeyedTable, paths: JobPaths,
     return run_sliding_jobs([(SLIDING_TRAFFIC, messages, table, paths)], trigger)
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows the query's stateful operators left out as late, over its recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    return total
+class LateRows(StreamingQueryListener):
+    """Adds up what all progress reports say of rows that came too late.
+
+    A query itself remembers only its last reports. Rows are counted where the state takes them in:
+    one per window that was closed already, after the readings of one task were added up.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+        self.ended: defaultdict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        self.ended[str(event.runId)].clear()
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.id)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+_LISTENERS: dict[str, LateRows] = {}
+
+
+def late_rows(spark: SparkSession) -> LateRows:
+    """The application's count of late rows, listening from the first call on."""
+    app = spark.sparkContext.applicationId
+    if app not in _LISTENERS:
+        _LISTENERS[app] = LateRows()
+        spark.streams.addListener(_LISTENERS[app])
+    return _LISTENERS[app]
+
+
+def rows_dropped_by_watermark(spark: SparkSession, query: StreamingQuery) -> int:
+    """Rows that the query left out as late since the application started, restarts included."""
+    counted = late_rows(spark)
+    if not query.isActive:
+        counted.ended[str(query.runId)].wait(10)  # reports arrive a little after the query has ended
+    return counted.dropped[str(query.id)]
 
 
 def supervise(spark: SparkSession, queries: list[StreamingQuery]) -> None:
@@ -278,38 +334,31 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     Unlike waiting on each query in turn, this wakes on whichever query ends
     first, so a failing second job is noticed while the first keeps running.
     """
-    while any(q.isActive for q in queries):
+    while True:
+        active = [q for q in queries if q.isActive]
+        failed = [q.exception() for q in queries if not q.isActive and q.exception() is not None]
+        if failed:
+            for q in active:
+                q.stop()
+            raise failed[0]
+        if not active:
+            break
         try:
             spark.streams.awaitAnyTermination()
         except Exception:
-            pass  # a query failed; below, only a failure among ``queries`` counts
+            pass  # a query failed; above, only a failure among ``queries`` counts
         spark.streams.resetTerminated()
-        failed = [q.exception() for q in queries if not q.isActive and q.exception() is not None]
-        if failed:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
-            raise failed[0]
     for q in queries:
-        if q.exception() is not None:  # it had failed before the first wait
-            raise q.exception()
-        _report_late_rows(q)
+        _report_late_rows(spark, q)
 
 
-def _report_late_rows(query: StreamingQuery) -> None:
-    dropped = rows_dropped_by_watermark(query)
+def _report_late_rows(spark: SparkSession, query: StreamingQuery) -> None:
+    dropped = rows_dropped_by_watermark(spark, query)
     if dropped:
         log.warning("query %s left out %d late rows", query.name or query.id, dropped)
 
 
-def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped; re-raise the first failure."""
     for q in queries:
-        if timeout_s is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(timeout_s)
-        exc = q.exception()
-        if exc is not None:
-            raise exc
-        _report_late_rows(q)
+        q.awaitTermination()

@@ -1,7 +1,7 @@
 """Late-data scripts: one lane, one file per micro-batch, event times in seconds.
 
 Sliding scripts run the sliding traffic aggregate (send-time clock, 20 s
-watermark, append); the tumbling script runs exact distinct vehicles per
+watermark, append); the tumbling script runs distinct vehicles per
 minute on payload time in update mode. Each reading is a distinct vehicle,
 so counts are reading counts.
 """
@@ -34,6 +34,7 @@ def _publish_batches(spark, topic_dir, batches):
 
 def _run(spark, scratch, batches, build, mode):
     topic_dir = f"{scratch}/topic"
+    jobs.late_rows(spark)
     _publish_batches(spark, topic_dir, batches)
     emitted = []
 
@@ -53,7 +54,7 @@ def _run(spark, scratch, batches, build, mode):
 def test_l1_late_row_dropped_from_closed_windows_only(spark, scratch_dir):
     out = _run(spark, scratch_dir, [[10, 40], [85], [86], [15], [400]], jobs.sliding_traffic, "append")
     assert {(s, c) for _, s, c in out} == {(-90, 1), (-60, 2), (-30, 5), (0, 5), (30, 3), (60, 2)}
-    assert jobs.rows_dropped_by_watermark(_run.last_query) == 2  # row 15 in its two closed windows
+    assert jobs.rows_dropped_by_watermark(spark, _run.last_query) == 2  # row 15 in its two closed windows
 
 
 def test_l2_late_filter_lags_one_batch(spark, scratch_dir):
@@ -63,5 +64,16 @@ def test_l2_late_filter_lags_one_batch(spark, scratch_dir):
 
 def test_l3_update_mode_revises_old_windows(spark, scratch_dir):
     out = _run(spark, scratch_dir, [[10, 40], [85], [86], [15], [400]],
-               lambda s: jobs.tumbling_traffic(s, exact=True), "update")
+               jobs.tumbling_traffic, "update")
     assert [(s, c) for _, s, c in out] == [(0, 2), (60, 1), (60, 2), (0, 3), (360, 1)]
+
+
+def test_late_rows_are_counted_beyond_the_last_reports(spark, scratch_dir):
+    # Late ones behind a watermark of 980 s: each reading is late for all windows that contain it.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        _run(spark, scratch_dir, [[1000], [1001], [1002], *[[t] for t in range(100, 800, 100)], [1003], [1004]], jobs.sliding_traffic, "append")
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert len(_run.last_query.recentProgress) <= 2
+    assert jobs.rows_dropped_by_watermark(spark, _run.last_query) == 7 * 4

@@ -42,9 +42,8 @@ def test_exact_distinct_in_update_mode_equals_batch(spark, sf0001, scratch_dir):
     _topic_in_files(spark, sf0001, "fcd_messages", topic)
     from lanewatch.sinks.keyed_table import traffic_table
 
-    table = traffic_table(f"{scratch_dir}/updates", drop_null_keys=False)
-    aggregate = jobs.tumbling_traffic(subscribe(spark, topic, max_files_per_trigger=1), exact=True)
-    jobs.await_all([jobs.start_upserts(aggregate, table, f"{scratch_dir}/cp", "update")])
+    table = traffic_table(f"{scratch_dir}/updates", drop_null_keys=False, additions=True)
+    jobs.await_all(jobs.exact_traffic_job(subscribe(spark, topic, max_files_per_trigger=1), table, jobs.JobPaths(f"{scratch_dir}/cp")))
     assert same_multiset(rows_of(table.read(spark)), rows_of(aggregates.lane_distinct_vehicles(spark, sf0001)))
 
 
