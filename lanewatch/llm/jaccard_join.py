@@ -34,7 +34,7 @@ from lanewatch.llm.words import grouped, mix, shingles, words_of
 
 # The n-gram frequency sketch has two to this power counters.
 SKETCH_BITS = 20
-# Bits of the set signature that each document carries while cells are narrowed.
+# Least number of bits of the set signature that each document carries while cells are narrowed; large sets have more.
 SIGNATURE_BITS = 2048
 # Documents that one task compares with each other at a time.
 BLOCK = 512
@@ -75,7 +75,7 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 size.append(n)
                 one.append(int(own.sum(dtype=np.uint64).astype(np.int64)))
                 two.append(int(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64)))
-                bitmap.append(signature(own, SIGNATURE_BITS).tobytes())
+                bitmap.append(signature(own, max(SIGNATURE_BITS, 1 << (n - 1).bit_length() if n else 0)).tobytes())
                 # A similar set shares at least percent% of these n tokens.
                 first = n - -(-percent * n // 100) + 1 if n else 0
                 rank = order.value[own >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) if n else own
@@ -119,7 +119,36 @@ def _by_cell(rows: DataFrame, handle: Callable[[list[tuple]], list[tuple]], sche
     return rows.repartition("cell", "block").sortWithinPartitions("cell", "block", "id").mapInArrow(search, schema)
 
 
-def _cell_links(rows: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _likely(bitmaps: list[bytes], sizes: np.ndarray, teams: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may link to one of another team, by signatures whose length grows with the set.
+
+    Similar sets have signatures of equal length, or one is twice as long: it is then folded in half.
+    """
+    lengths, keep = np.array([len(b) for b in bitmaps]), np.zeros(len(sizes), dtype=bool)
+    for length in np.unique(lengths).tolist():
+        same = lengths == length
+        longer = (lengths == 2 * length) & (percent * sizes <= 100 * sizes[same].max())
+        at = np.flatnonzero(same | longer)
+        folded_maps = [np.bitwise_or.reduce(np.frombuffer(bitmaps[i], dtype=np.uint64).reshape(-1, length // 8), axis=0) for i in at]
+        keep[at] |= may_link(np.array(folded_maps), sizes[at], teams[at], percent)
+    return keep
+
+
+def _merged(likely: DataFrame) -> DataFrame:
+    """Put cells that share documents together, so that each text is sent and compared once.
+
+    Cells that hang together in more than ``BLOCK`` documents stay as they are.
+    """
+    first = likely.groupBy("cell", "block").agg(F.min("id").alias("a"))
+    whole = connected_components(likely.join(first, ["cell", "block"]).select("a", F.col("id").alias("b")))
+    few = whole.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") <= BLOCK)
+    placed = likely.join(whole.join(few, "component").select(F.col("node").alias("id"), "component"), "id", "left")
+    apart = F.col("component").isNull()
+    return placed.select(F.when(apart, F.col("cell")).otherwise(F.col("component")).alias("cell"),
+                         F.when(apart, F.col("block")).otherwise(-1).alias("block"), "id", "team").distinct()
+
+
+def _cell_links(rows: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int, merge: bool = False) -> DataFrame:
     """Links found within each (cell, block) of ``rows``: columns cell, block, id, team.
 
     The signatures first narrow the cells to documents that may have a partner;
@@ -128,8 +157,7 @@ def _cell_links(rows: DataFrame, sets: DataFrame, texts: DataFrame, width: int,
 
     def narrow(group: list[tuple]) -> list[tuple]:
         teams = {t: i for i, t in enumerate(dict.fromkeys(r[3] for r in group))}
-        keep = may_link(np.array([np.frombuffer(r[5], dtype=np.uint64) for r in group]), np.array([r[4] for r in group]),
-                        np.array([teams[r[3]] for r in group]), percent)
+        keep = _likely([r[5] for r in group], np.array([r[4] for r in group]), np.array([teams[r[3]] for r in group]), percent)
         return [group[i][:4] for i in np.flatnonzero(keep)]
 
     def links(group: list[tuple]) -> list[tuple]:
@@ -146,6 +174,8 @@ def _cell_links(rows: DataFrame, sets: DataFrame, texts: DataFrame, width: int,
     one_each = likely.groupBy("cell", "block").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")) \
         .groupBy("n", "members").agg(F.min(F.struct("cell", "block")).alias("first")).select("first.*")
     likely = likely.join(one_each, ["cell", "block"], "left_semi")
+    if merge:
+        likely = stored(_merged(likely), "ngram-candidates")
     texts = texts.where(maybe_in(likely.select("id"))(F.col("id")))
     return _by_cell(likely.join(texts, "id").select("cell", "block", "id", "team", "text"), links, "a long, b long")
 
@@ -217,7 +247,7 @@ def ngram_components(
         "cell", "id", F.coalesce("team", "id").alias("team"))
     mixed = open_cells.groupBy("cell").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low < high")
     rest = stored(open_cells.join(mixed, "cell", "left_semi"), "ngram-open-cells")
-    far = _cell_links(_blocks(rest), sets, texts, width, percent)
+    far = _cell_links(_blocks(rest), sets, texts, width, percent, merge=True)
     groups = connected_components(near.union(far)).withColumnsRenamed({"node": "id"})
 
     labels = firsts.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
