@@ -27,7 +27,7 @@ _ROTATED = [np.roll(_signs, place, axis=1) for place in range(NGRAM)]
 
 def _letter_classes() -> np.ndarray:
     table = np.zeros(0x110000, dtype=np.uint8)
-    for code in range(0x30000):
+    for code in range(0x40000):  # no later plane holds letters
         if chr(code).isalpha():
             table[code] = 1 + ord(chr(code).lower()[0]) % (_CLASSES - 1)
     return table

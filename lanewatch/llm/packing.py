@@ -32,7 +32,9 @@ class WordTokens:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = text.encode("utf-8", "replace").replace(b"\n", b" ").lower().split(b" ")
+        text = text.encode("utf-8", "replace").replace(b"\n", b" ")
+        # The tokenizer folds case itself, but only in lower case is <|endoftext|> a special token.
+        words = (text if b"<|" in text else text.lower()).split(b" ")
         known = self.known
         missing = {w for w in words if w not in known}
         if missing:
@@ -130,8 +132,8 @@ def pack_documents(
     ``vocabulary`` is the path of a tokenizers file on the driver. Each document is
     its token ids and ``end_id``; a null text is just that. Documents longer than
     a window fill whole windows first; the rest is placed by the sum-of-squares
-    rule, and each task cuts documents to fill up what is left open at its end, so
-    it leaves at most one sequence short.
+    rule. A task keeps at most 2048 sequences open: when it has as many, and at its end, it cuts
+    documents to fill up what is open, which leaves at most one sequence short each time.
 
     Returns one row per piece: the id column, start (tokens of its document before
     it), length, ids (unless ``keep_ids`` is false), ids_crc32, doc_tokens,

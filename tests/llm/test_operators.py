@@ -90,7 +90,8 @@ def test_differencing_keeps_every_load():
 
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ODD + [invented(random.Random(i), "abcdefg", i * 3) for i in range(60)]
+    marks = ["<|ENDOFTEXT|>", "a<|endoftext|>B", "Word <|EndOfText|>, Word", "<|startoftext|> <|STARTOFTEXT|>"]
+    texts = ODD + marks + [invented(random.Random(i), "abcdefg", i * 3) for i in range(60)]
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(table(spark, texts).coalesce(1), path, window=256).collect():
         pieces[r.doc_id].append((r.start, r.ids))
@@ -161,6 +162,11 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     assert {r.score for r in score_toxicity(docs, docs, learned.limit(0)).collect()} == {0.0}
 
 
+def test_letters_of_late_planes_are_letters(spark):
+    docs = table(spark, ["\U00030010\U00031000", "plain words", "\U0001f600"], ["zh", "en", None])
+    assert {r.doc_id: r.lang_pred for r in identify_language(docs, docs).collect()} == {0: "zh", 1: "en", 2: "und"}
+
+
 def test_toxic_words_of_a_rarer_language_are_found(spark):
     rng = random.Random(8)
     texts, toxic = [], []
