@@ -32,7 +32,7 @@ from lanewatch.llm.words import grouped
 # is a longer run of white space: it is cut only where a single space and a word follow.
 _PARTS = re.compile(r" +[^ ]+(?:(?<=\s)(?! \S) +[^ ]+)*(?: +\Z)?| +\Z")
 # Different parts that a task remembers before it starts afresh.
-_REMEMBERED = 200_000
+_REMEMBERED = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -76,32 +76,36 @@ class Aligner:
         self.words, self.pairs = vocabularies, pairs
         self.a_sizes = [len(t) for t in vocabularies.a_bytes]
         self.b_sizes = [len(t) for t in vocabularies.b_bytes]
+        self.names = [str(i) for i in range(max(len(self.a_sizes), len(self.b_sizes)))]
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[bytes] = []
+        self.groups: list[str] = []
         # Per part: tokens of A and B, and groups; where its links begin, and whether the tokens spell it.
         self.counts = np.zeros((0, 3), dtype=np.int64)
         self.first = np.zeros(1, dtype=np.int64)
         self.links = np.zeros(0, dtype=np.int32)
         self.spelt = np.zeros(0, dtype=bool)
 
-    def _align(self, part: str, a: list[int], b: list[int]) -> tuple[bytes, list[int], bool]:
-        """The groups as text, the pairs that end together, and whether both tokenizers spell the part."""
-        a_bytes, b_bytes, size = self.words.a_bytes, self.words.b_bytes, len(self.b_sizes)
-        whole = part.encode()
-        if b"".join(map(a_bytes.__getitem__, a)) != whole or b"".join(map(b_bytes.__getitem__, b)) != whole:
-            return b"", [], False
-        ends = {end: i for i, end in enumerate(accumulate(map(self.a_sizes.__getitem__, a)), 1)}
-        groups, links, i, j = [], [], 0, 0
-        for k, end in enumerate(accumulate(map(self.b_sizes.__getitem__, b)), 1):
-            if end in ends:
-                n = ends[end]
-                groups.append(",".join(map(str, a[i:n])) + "|" + ",".join(map(str, b[j:k])))
-                links.append(a[n - 1] * size + b[k - 1])
+    def _align(self, part: str, a: list[int], b: list[int]) -> tuple[str, list[int], bool]:
+        """The groups as text, the pairs that end together, and whether both tokenizers spell the part (A always does)."""
+        if b"".join(map(self.words.b_bytes.__getitem__, b)) != part.encode():
+            return "", [], False
+        size, names, sizes = len(self.b_sizes), self.names, self.b_sizes
+        ends = dict(zip(accumulate(map(self.a_sizes.__getitem__, a)), range(1, len(a) + 1), strict=True))
+        groups, links, i, j, end = [], [], 0, 0, 0
+        for k, token in enumerate(b, 1):
+            end += sizes[token]
+            n = ends.get(end)
+            if n:
+                if n == i + 1 and k == j + 1:
+                    groups.append(names[a[i]] + "|" + names[token])
+                else:
+                    groups.append(",".join([names[x] for x in a[i:n]]) + "|" + ",".join([names[x] for x in b[j:k]]))
+                links.append(a[n - 1] * size + token)
                 i, j = n, k
-        return ";".join(groups).encode(), links, True
+        return ";".join(groups), links, True
 
     def _learn(self, parts: list[str]) -> None:
         a = [e.ids for e in self.words.a.encode_batch(parts, add_special_tokens=False)]
@@ -132,7 +136,7 @@ class Aligner:
                 continue
             sizes = self.counts[at, 2]
             place = np.arange(sizes.sum()) + np.repeat(self.first[at] - np.cumsum(sizes) + sizes, sizes)
-            groups = hashlib.sha256(b";".join(map(self.groups.__getitem__, at.tolist()))).hexdigest()
+            groups = hashlib.sha256(";".join(map(self.groups.__getitem__, at.tolist())).encode()).hexdigest()
             out.append((*self.counts[at].sum(axis=0).tolist(), groups, self.links[place]))
         return out
 
