@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanewatch.llm.filters import with_hint
 from lanewatch.llm.hot_keys import attach
 from lanewatch.llm.storage import stored
 from lanewatch.sinks.keyed_table import KeyedTable
@@ -23,8 +24,6 @@ from lanewatch.streaming.jobs import Trigger, await_all, start_upserts
 ROWS = "id long, digest binary, file string, row long"
 PLACE = T.StructType().add("id", "long").add("file", "string").add("row", "long")
 GROUPS = T.StructType().add("digest", "binary").add("copies", "long").add("keep", PLACE)
-# The filter for texts that may have a copy is a bitmap of this many bits. With very many copies it only lets more texts pass.
-FILTER_BITS = 1 << 26
 
 
 def sha256(text: Column) -> Column:
@@ -65,17 +64,6 @@ def _read_on(spark: SparkSession, path: str, folder: str, id_column: str, text_c
     return groups
 
 
-def _may_have_copies(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose place is among ``hits``, and a few others, without a shuffle."""
-    bit = F.pmod(F.xxhash64("file", "row"), F.lit(FILTER_BITS))
-    bitmap = hits.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    place = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return texts.join(F.broadcast(bitmap), F.bitmap_bucket_number(bit) == F.col("bucket")).where(
-        F.getbit(byte, (place % 8).cast("int")) == 1).select(texts.columns)
-
-
 def find_copies(spark: SparkSession, path: str, folder: str, id_column: str = "doc_id", text_column: str = "text",
                 digest: Callable[[Column], Column] = sha256, files_per_batch: int | None = None) -> DataFrame:
     """Find equal texts among all rows of the Parquet table at ``path``, a file or a folder.
@@ -95,7 +83,7 @@ def find_copies(spark: SparkSession, path: str, folder: str, id_column: str = "d
     labelled = stored(attach(rows, groups, ["digest"], "copies"), "labelled-texts")
 
     texts = _located(spark.read.parquet(path), id_column, text_column, digest)
-    found = _may_have_copies(texts, labelled.where("copies > 1"))
+    found = with_hint(texts, labelled.where("copies > 1"), ["file", "row"]).where("maybe")
     mixed = stored(found.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
                    .where("low <> high").select("digest"), "mixed-digests")
     if not mixed.isEmpty():  # different texts share a digest: group those by the texts themselves
