@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewatch.llm.folding import maybe_in
+from lanewatch.llm.filters import with_hint
 from lanewatch.llm.jaccard_join import ngram_components
 from lanewatch.llm.language import UNKNOWN, identify_language
 from lanewatch.llm.packing import pack_documents
@@ -45,9 +45,9 @@ def _by_key(keyed: DataFrame) -> DataFrame:
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose key is not among the rejected ones (column doc_id). Only texts that may be rejected are shuffled."""
     rejected = stored(rejected.select(F.col("doc_id").alias("row_key")), "rejected-documents")
-    doubtful = maybe_in(rejected)(F.col("row_key"))
-    sure = keyed.where(~doubtful).select("doc.*")
-    return sure.union(keyed.where(doubtful).join(rejected, "row_key", "left_anti").select("doc.*"))
+    hinted = with_hint(keyed, rejected, ["row_key"])
+    return hinted.where("not maybe").select("doc.*").union(
+        hinted.where("maybe").join(rejected, "row_key", "left_anti").select("doc.*"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
