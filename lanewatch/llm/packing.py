@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lanewatch.llm.kept import kept
+
 WINDOW = 4096
 # Partly filled windows that a task keeps open.
 _OPEN = 2048
@@ -114,16 +116,6 @@ class SumOfSquares:
         return done
 
 
-_READY: dict[int, WordTokens] = {}
-
-
-def _tokens_for(vocabulary: str) -> WordTokens:
-    key = zlib.crc32(vocabulary.encode())
-    if key not in _READY:
-        _READY[key] = WordTokens(vocabulary)
-    return _READY[key]
-
-
 def pack_documents(
     docs: DataFrame, vocabulary: str, end_id: int = 2, window: int = WINDOW, id_column: str = "doc_id", keep_ids: bool = True
 ) -> DataFrame:
@@ -144,7 +136,8 @@ def pack_documents(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack_task(batches):
-        tokens, bins = _tokens_for(shared.value), SumOfSquares(window)
+        tokens = kept(("tokens", zlib.crc32(shared.value.encode())), lambda: WordTokens(shared.value))
+        bins = SumOfSquares(window)
         sequence = TaskContext.get().partitionId() << 32
 
         def rows(windows):

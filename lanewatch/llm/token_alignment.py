@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import defaultdict
 from itertools import accumulate
 
@@ -25,6 +26,7 @@ from tokenizers import Tokenizer
 
 from lanewatch.llm.folding import SLICES, folded
 from lanewatch.llm.hot_keys import attach
+from lanewatch.llm.kept import kept
 from lanewatch.llm.storage import stored
 from lanewatch.llm.words import grouped
 
@@ -141,9 +143,6 @@ class Aligner:
         return out
 
 
-_READY: dict[int, Aligner] = {}
-
-
 def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Align the tokens of a byte-level BPE (A) and a sentencepiece model (B) on all documents.
 
@@ -166,14 +165,13 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_column: s
 
     def align(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        key = len(shared.value[1])
-        if key not in _READY:
-            _READY[key] = Aligner(Vocabularies(*shared.value[0]), shared.value[1])
+        files, pairs = shared.value
+        aligner = kept(("aligner", zlib.crc32(files[1])), lambda: Aligner(Vocabularies(*files), pairs))
         # A batch can hold many texts: only some are Python objects at a time.
         few = (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256))
         rows = (row for b in few for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for group in grouped(rows, lambda row: len(row[0])):
-            found = _READY[key].align([r[0] for r in group])
+            found = aligner.align([r[0] for r in group])
             n_a, n_b, n_groups, digests, links = zip(*found, strict=True)
             ends = np.cumsum([0, *map(len, links)])
             yield pa.record_batch({

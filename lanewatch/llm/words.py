@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from lanewatch.llm.kept import kept
+
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
 
@@ -28,17 +30,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_TABLES = {"n": 0}
-
-
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if _TABLES["n"] < n:
-        size = max(1 << 21, n)
-        up, down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
-        if size > 1 << 21:
-            return up, down
-        _TABLES.update(n=size, up=up, down=down)
-    return _TABLES["up"], _TABLES["down"]
+    make = lambda size: (_powers(_BASE, size), _powers(_BASE_INVERSE, size))
+    return kept("powers", lambda: make(1 << 21)) if n <= 1 << 21 else make(n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
