@@ -1,20 +1,18 @@
 """Consumer-group read positions and backlog.
 
 The commit history is reduced to the current position per (group, topic,
-partition) -- the latest commit by time, the larger offset on a tie. That
-table has one row per group and partition, so it is joined to the messages
-by broadcast once its row count is checked against a bound; past the bound
-the planner's shuffle join takes over. Message scans read only topic,
-partition and offset.
+partition) -- the latest commit by time, the larger offset on a tie. That table has
+one row per group and partition. Messages are counted once per stretch between two
+positions of their partition, however many groups read it. Message scans read
+only topic, partition and offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest position table that is broadcast to the message scan.
-BROADCAST_ROWS = 1_000_000
+PLACE = ["topic", "partition"]
 
 
 def current_positions(commits: DataFrame) -> DataFrame:
@@ -29,21 +27,19 @@ def current_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
-
-
 def backlog(positions: DataFrame, messages: DataFrame) -> DataFrame:
     """Positions with ``backlog``: messages of their topic and partition at or past the position."""
-    pos = bounded_broadcast(positions)
-    msgs = messages.select("topic", "partition", "offset")
-    joined = msgs.join(pos, ["topic", "partition"]).where(F.col("offset") >= F.col("committed_offset"))
-    counts = joined.groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("backlog"))
+    starts = positions.groupBy(*PLACE).agg(F.collect_set("committed_offset").alias("starts"))
+    # A message is past as many different positions as lie at or before it.
+    passed = F.size(F.filter("starts", lambda s: s <= F.col("offset")))
+    counts = messages.select(*PLACE, "offset").join(starts, PLACE).groupBy(*PLACE, passed.alias("rank")).agg(F.count(F.lit(1)).alias("n"))
+    rank = F.dense_rank().over(Window.partitionBy(*PLACE).orderBy("committed_offset"))
+    ranked = positions.withColumn("rank", rank).withColumn("n", F.lit(0).cast("long"))
+    onwards = Window.partitionBy(*PLACE).orderBy(F.desc("rank")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        positions.join(counts, ["group_id", "topic", "partition"], "left")
-        .select("group_id", "topic", "partition", "committed_offset", "committed_at",
-                F.coalesce("backlog", F.lit(0)).cast("long").alias("backlog"))
+        ranked.unionByName(counts, allowMissingColumns=True).withColumn("backlog", F.sum("n").over(onwards))
+        .where(F.col("group_id").isNotNull())
+        .select("group_id", *PLACE, "committed_offset", "committed_at", "backlog")
     )
 
 
@@ -52,5 +48,5 @@ def unconsumed(messages: DataFrame, positions: DataFrame, group_id: str) -> Data
     starts = positions.where(F.col("group_id") == group_id).select(
         "topic", "partition", F.col("committed_offset").alias("_start")
     )
-    joined = messages.join(bounded_broadcast(starts), ["topic", "partition"], "left")
+    joined = messages.join(starts, PLACE, "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
