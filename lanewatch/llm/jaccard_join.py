@@ -31,6 +31,7 @@ from lanewatch.llm.folding import folded, maybe_in
 from lanewatch.llm.signature_tree import link_sets, may_link, signature
 from lanewatch.llm.storage import stored
 from lanewatch.llm.words import grouped, mix, shingles, words_of
+from lanewatch.session import small_batches
 
 # The n-gram frequency sketch has two to this power counters.
 SKETCH_BITS = 20
@@ -218,6 +219,7 @@ def ngram_components(
     Repeated ids give repeated rows; null ids are kept, with a null component.
     Other columns are ignored, whatever their names.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     profiles = stored(_profiles(texts, width, percent), "ngram-profiles")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.llm.samples import labelled_sample
+from lanewatch.session import small_batches
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -68,6 +69,7 @@ def identify_language(
     and score, the cosine with that language's profile cut to 0 to 1. Ties go to
     the language first in the alphabet. Without labelled texts all are "und".
     """
+    small_batches(docs.sparkSession)
     ids = labelled.select(F.col(id_column), F.col(language).alias("named"))
 
     def bundle(batches):

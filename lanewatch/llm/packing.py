@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lanewatch.llm.kept import kept
+from lanewatch.session import small_batches
 
 WINDOW = 4096
 # Partly filled windows that a task keeps open.
@@ -131,6 +132,7 @@ def pack_documents(
     it), length, ids (unless ``keep_ids`` is false), ids_crc32, doc_tokens,
     sequence_id and offset (its place in the sequence). Other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     with open(os.fspath(vocabulary), encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], dtype="<u4").tobytes()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanewatch.llm.boosted_trees import fit_boosted_trees
 from lanewatch.llm.samples import labelled_sample
 from lanewatch.llm.words import grouped, mix, shingles, words_of
+from lanewatch.session import small_batches
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -99,6 +100,7 @@ def score_quality(
                 _, features = statistics([r[0] for r in group])
                 yield pa.record_batch({"x": features.tolist(), "y": pa.array([r[1] for r in group], pa.int32())})
 
+    small_batches(docs.sparkSession)
     rows = labelled_sample(labelled, labels, "quality", sample, id_column).select("text", F.col("label").cast("int")) \
         .mapInArrow(learn, "x array<double>, y int").toPandas()
     y = rows["y"].to_numpy(dtype=float)

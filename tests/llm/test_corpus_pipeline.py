@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -57,6 +59,18 @@ def test_bad_documents_go(spark, table, scratch_dir):
     assert kept(spark, corpus_pipeline.good_quality, table(good + bad), tables) == sorted((r[:2] for r in good), key=str)
 
 
+def test_workers_get_long_texts_in_small_batches(spark, sf0001):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes])})
+
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"), F.lit("en").alias("lang"))
+    for _, stage in corpus_pipeline.STAGES:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        stage(spark, docs, sf0001)
+        assert docs.select("text").mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 8 << 20
+
+
 def test_all_stages(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001).collect()
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
