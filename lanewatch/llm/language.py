@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.llm.kept import kept
 from lanewatch.llm.samples import labelled_sample
 from lanewatch.session import small_batches
 
@@ -34,14 +35,9 @@ def _letter_classes() -> np.ndarray:
     return table
 
 
-_LETTERS: list[np.ndarray] = []
-
-
 def profile(text: str) -> np.ndarray | None:
     """The text's vector, of length 1; null if it has no letters."""
-    if not _LETTERS:
-        _LETTERS.append(_letter_classes())
-    letters = _LETTERS[0][np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)]
+    letters = kept("letters", _letter_classes)[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)]
     if not letters.any():
         return None
     # One gap before, after and between words.
