@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     place = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("_metadata.file_path").alias("file"),
                         F.col("_metadata.row_index").alias("row"))
     files = sorted(r.file for r in place.select("file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
+    # As an Arrow table, since a list of rows would start Python workers that then stay in memory.
+    numbers = docs.sparkSession.createDataFrame(pa.table({"number": pa.array(range(len(files)), pa.int64()), "file": pa.array(files, pa.string())}))
     return place.join(F.broadcast(numbers), "file").select("doc", (F.shiftleft("number", 40) + F.col("row")).alias("row_key"))
 
 

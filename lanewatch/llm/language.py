@@ -22,6 +22,8 @@ NGRAM = 3
 UNKNOWN = "und"
 # Letters are folded into this many classes; class 0 stands for anything between words.
 _CLASSES = 256
+# Different n-grams of a text whose vectors are in memory at a time.
+_AT_A_TIME = 1024
 
 _signs = np.random.Generator(np.random.PCG64(7)).integers(0, 2, (_CLASSES, DIMENSIONS), dtype=np.int8) * 2 - 1
 _ROTATED = [np.roll(_signs, place, axis=1) for place in range(NGRAM)]
@@ -47,10 +49,13 @@ def profile(text: str) -> np.ndarray | None:
     windows = len(letters) - NGRAM + 1
     grams = sum(letters[k : k + windows] * _CLASSES**k for k in range(NGRAM))
     grams, times = np.unique(grams, return_counts=True)
-    bound = _ROTATED[0][grams % _CLASSES]
-    for k in range(1, NGRAM):
-        bound = bound * _ROTATED[k][grams // _CLASSES**k % _CLASSES]
-    bundle = times.astype(np.float32) @ bound.astype(np.float32)
+    bundle = np.zeros(DIMENSIONS, dtype=np.float32)
+    for at in range(0, len(grams), _AT_A_TIME):
+        some = grams[at : at + _AT_A_TIME]
+        bound = _ROTATED[0][some % _CLASSES]
+        for k in range(1, NGRAM):
+            bound *= _ROTATED[k][some // _CLASSES**k % _CLASSES]
+        bundle += times[at : at + _AT_A_TIME].astype(np.float32) @ bound.astype(np.float32)
     return bundle / max(float(np.linalg.norm(bundle)), 1e-9)
 
 

@@ -23,6 +23,8 @@ from lanewatch.session import small_batches
 WINDOW = 4096
 # Partly filled windows that a task keeps open.
 _OPEN = 2048
+# Finished windows that a task returns at a time.
+_TOGETHER = 64
 _REMEMBERED = 500_000
 _MARKS = (b",", b".")
 
@@ -142,6 +144,10 @@ def pack_documents(
         bins = SumOfSquares(window)
         sequence = TaskContext.get().partitionId() << 32
 
+        def tables(windows):
+            for at in range(0, len(windows), _TOGETHER):
+                yield rows(windows[at : at + _TOGETHER])
+
         def rows(windows):
             nonlocal sequence
             out = []
@@ -169,11 +175,8 @@ def pack_documents(
                         full.append(done)
                     if bins.open >= _OPEN:
                         full += bins.pour()
-            if full:
-                yield rows(full)
-        rest = bins.pour()
-        if rest:
-            yield rows(rest)
+            yield from tables(full)
+        yield from tables(bins.pour())
 
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * keep_ids
     schema = ", ".join(f"{n} long" for n in names[:7]) + ", ids array<int>" * keep_ids

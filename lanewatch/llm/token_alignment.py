@@ -170,7 +170,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_column: s
         # A batch can hold many texts: only some are Python objects at a time.
         few = (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256))
         rows = (row for b in few for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
-        for group in grouped(rows, lambda row: len(row[0])):
+        for group in grouped(rows, lambda row: len(row[0]), 1 << 20):
             found = aligner.align([r[0] for r in group])
             n_a, n_b, n_groups, digests, links = zip(*found, strict=True)
             ends = np.cumsum([0, *map(len, links)])

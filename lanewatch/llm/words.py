@@ -1,8 +1,8 @@
 """Words of whole texts as numpy arrays.
 
 A word is a run of bytes other than space and the control characters 9 to 13.
-Texts are handled in groups of about a megabyte, so that numpy works on long
-arrays while memory stays bounded by the longest text.
+Texts are handled in groups of about a quarter of a megabyte, so that numpy works on long
+arrays while memory, some hundred times a group's bytes, stays bounded by the longest text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ import numpy as np
 
 from lanewatch.llm.kept import kept
 
+# Bytes of text that numpy works on at a time, if no text is longer.
+GROUP_BYTES = 1 << 18
+
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
 
@@ -32,7 +35,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     make = lambda size: (_powers(_BASE, size), _powers(_BASE_INVERSE, size))
-    return kept("powers", lambda: make(1 << 21)) if n <= 1 << 21 else make(n)
+    return kept("powers", lambda: make(2 * GROUP_BYTES)) if n <= 2 * GROUP_BYTES else make(n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -97,7 +100,7 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(value[keep]), np.concatenate([[0], np.cumsum(runs)])
 
 
-def grouped(rows: Iterable[tuple], size_of, limit: int = 1 << 20) -> Iterator[list[tuple]]:
+def grouped(rows: Iterable[tuple], size_of, limit: int = GROUP_BYTES) -> Iterator[list[tuple]]:
     """Cut a stream of rows into lists of about ``limit`` bytes of text."""
     group: list[tuple] = []
     size = 0

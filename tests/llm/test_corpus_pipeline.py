@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lanewatch.llm.language import profile
+from lanewatch.llm.quality import statistics
+from lanewatch.llm.words import grouped
 
 DOCS = "doc_id long, text string, lang string, row_key string, file_path string"
 
@@ -71,6 +75,20 @@ def test_workers_get_long_texts_in_small_batches(spark, sf0001):
         assert docs.select("text").mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 8 << 20
 
 
+@pytest.mark.parametrize("work", [
+    lambda texts: [statistics(group) for group in grouped(texts, len)],
+    lambda texts: [profile(text.decode()) for text in texts],
+], ids=["quality", "language"])
+def test_workers_need_little_memory_beside_their_texts(work):
+    texts = [prose(i, "abcdefghijklmnopqrstuvwxyz", 30_000).encode() for i in range(12)]
+    tracemalloc.start()
+    try:
+        work(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_all_stages(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001).collect()
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
