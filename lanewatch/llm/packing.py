@@ -7,6 +7,7 @@ filled windows smallest: no level then gathers windows that nothing fits into.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from struct import pack
 
@@ -26,39 +27,48 @@ _OPEN = 2048
 # Finished windows that a task returns at a time.
 _TOGETHER = 64
 _REMEMBERED = 500_000
-_MARKS = (b",", b".")
+# Lower-case letters, which normalisation leaves as they are. Marks behind a word are tokens of their own.
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_WORD = re.compile(rf"([{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 
-class WordTokens:
-    """Token ids of whole texts, for a lower-case vocabulary whose tokens never cross white space."""
+class WordTokens(dict):
+    """Token ids of whole texts, for a lower-case vocabulary whose tokens never cross white space.
+
+    Keeps the ids of the words it has met, as little-endian unsigned 32-bit integers.
+    """
 
     def __init__(self, vocabulary: str) -> None:
-        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # How the vocabulary writes each letter.
+        self.spelling = str.maketrans({letter: split(letter)[0][0] for letter in _LETTERS})
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        parts = _WORD.fullmatch(text)
+        if parts and parts[2]:
+            ids = self[parts[1].encode()] + self[parts[2].encode()]
+        else:
+            if parts:
+                # Nothing to normalise or to split, which takes most of the tokenizer's time.
+                found = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+            else:
+                # One at a time: a batch would start threads beside the task's own.
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = pack(f"<{len(found)}I", *found)
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         text = text.encode("utf-8", "replace").replace(b"\n", b" ")
         # The tokenizer folds case itself, but only in lower case is <|endoftext|> a special token.
         words = (text if b"<|" in text else text.lower()).split(b" ")
-        known = self.known
-        missing = {w for w in words if w not in known}
-        if missing:
-            if len(known) > _REMEMBERED:
-                known.clear()
-                missing = set(words)
-            # A mark after a letter is a token of its own, so "word," needs only "word".
-            marked = [w for w in missing if w[-1:] in _MARKS and w[-2:-1].isalpha()]
-            missing.difference_update(marked)
-            missing.update(w[:-1] for w in marked)
-            missing.update(_MARKS)
-            for word in missing:
-                if word not in known:
-                    # One at a time: a batch would start threads beside the task's own.
-                    ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                    known[word] = pack(f"<{len(ids)}I", *ids)
-            for word in marked:
-                known[word] = known[word[:-1]] + known[word[-1:]]
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.__getitem__, words))
 
 
 class SumOfSquares:

@@ -18,7 +18,7 @@ from lanewatch.llm.boosted_trees import fit_boosted_trees
 from lanewatch.llm.compression import score_toxicity
 from lanewatch.llm.language import identify_language
 from lanewatch.llm.metric_join import near_vectors
-from lanewatch.llm.packing import pack_documents
+from lanewatch.llm.packing import WordTokens, pack_documents
 from lanewatch.llm.prefix_bpe import SPLIT, PrefixEncoder, TextEncoder, encode_texts
 from lanewatch.llm.quality import score_quality
 from lanewatch.llm.sharding import difference, shard_documents
@@ -111,6 +111,27 @@ def test_packing_places_every_token_once(spark):
     assert max(ends) <= 256 and sum(e < 256 for e in ends) <= 1
 
 
+def test_plain_words_are_not_normalised_one_by_one():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokens, rng = WordTokens(tokenizer.to_str()), random.Random(4)
+    calls = []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return tokenizer.encode(text, **options)
+
+    tokens.tokenizer = Counted()
+    plain = invented(rng, "abcdefghijklmnopqrstuvwxyzßàéîõüÿ", 3000).replace("a ", "a, ").replace("b ", "b.*** ").replace("é ", "é! ")
+    # Made up for this test: words that need the tokenizer's normalisation or splitting.
+    mixed = " ".join("".join(rng.choice("aest'lÉÜßéñ\u0301İΣςж漢1-.,<|>«\t\x1c") for _ in range(rng.randint(1, 6))) for _ in range(3000))
+    for text, most in ((plain, 5), (mixed, 3000)):
+        calls.clear()
+        ids = np.frombuffer(tokens.encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(calls) <= most
+
+
 def test_quality_counts_and_verdict(spark):
     rng = random.Random(3)
     good = [invented(rng, "abcdefghij", 120) for _ in range(150)]
