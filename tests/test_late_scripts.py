@@ -77,3 +77,9 @@ def test_late_rows_are_counted_beyond_the_last_reports(spark, scratch_dir):
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert len(_run.last_query.recentProgress) <= 2
     assert jobs.rows_dropped_by_watermark(spark, _run.last_query) == 7 * 4
+
+
+def test_each_session_counts_its_own_late_rows(spark):
+    other = spark.newSession()
+    assert jobs.late_rows(other) is not jobs.late_rows(spark)
+    assert jobs.late_rows(other) is jobs.late_rows(other)
