op5_embedding_near_dedup: copy vectors only between cells of crowded labels

Symptom: Linking near-equal embeddings took far more CPU time and shuffle than the size of the table explains.
Evidence: On 51,282 vectors every label was split into 32 cells, so 955,834 vector copies were written, shuffled twice and turned into Python lists; 999 JVM, 2,230 Python and 33 GC seconds a GB, 623 MB of shuffle.
Fix: A label gets one cell for each block of vectors it fills, distinct vectors are stored once, block sizes join without a shuffle of the vectors, and the search reads Arrow columns as arrays, which hold four times as many vectors in the same memory.
Effect: at 0.6 GB of input CPU 412 -> 233 s, shuffle 1.21 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.15 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 3838 -> 1068 s, shuffle 22.54 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 1.55 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 210 -> 143 MB; with hot keys, at 0.6 GB of input CPU 336 -> 246 s, shuffle 0.90 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.13 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 76 -> 69 MB.

@@ -4,6 +4,9 @@ Unit vectors whose cosine reaches the threshold lie within a fixed distance of e
 other. Every vector belongs to the cell of its nearest pivot, and is also copied
 to each cell whose border it may be that close to. By the triangle inequality all
 of a vector's neighbours then lie in its own cell, so cells are joined one by one.
+
+Copies cost more than comparisons, so vectors of a label are only split into as many
+cells as they fill blocks: a label that fits into one block is one cell, without copies.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +23,21 @@ from lanewatch.llm.components import connected_components
 from lanewatch.llm.storage import stored
 
 # About as many vectors of a cell are looked up at a time, among about as many others.
-BLOCK = 2048
+BLOCK = 8192
+# So many of them at once, which bounds the table of cosines.
+ROWS = 64
 
 
-def _unit(vectors: list) -> np.ndarray:
-    out = np.array(vectors, dtype=np.float64)
-    out /= np.abs(out).max(axis=1, keepdims=True)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    out = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
 
 
+def _unit_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Unit vectors from an Arrow column of lists of one length."""
+    return _unit(np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1))
+
+
 def _cells(vectors: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own cell, and whether it may have neighbours in each cell."""
     squares = np.maximum(0, 2 - 2 * vectors @ pivots.T)
@@ -46,13 +56,15 @@ def _block_pairs(placed: DataFrame, cell: list[str]) -> DataFrame:
     Every native vector meets every vector of its cell in exactly one pair. Both
     blocks have a bounded size, however crowded the cell is.
     """
-    sizes = placed.groupBy(*cell).agg(
+    # Only cells of several blocks are listed, so the list stays short and joins without a shuffle of the vectors.
+    sizes = stored(placed.groupBy(*cell).agg(
         F.ceil(F.count_if("native") / BLOCK).cast("int").alias("askers"), F.ceil(F.count("*") / BLOCK).cast("int").alias("answers")
-    ).where("askers > 0")
+    ).where("answers > 1"), "vector-cell-sizes")
     own = lambda blocks: F.array(F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int"))
     every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
-    rows = placed.join(sizes, cell).withColumn("asks", F.explode(F.when(F.col("native"), F.array(F.lit(True), F.lit(False)))
-                                                               .otherwise(F.array(F.lit(False)))))
+    dealt = placed.join(sizes, cell, "left").fillna(1, ["askers", "answers"]).where("askers > 0")
+    rows = dealt.withColumn("asks", F.explode(F.when(F.col("native"), F.array(F.lit(True), F.lit(False)))
+                                              .otherwise(F.array(F.lit(False)))))
     return rows.withColumn("part", F.explode(F.when(F.col("asks"), own("askers")).otherwise(every("askers")))) \
         .withColumn("against", F.explode(F.when(F.col("asks"), every("answers")).otherwise(own("answers")))) \
         .select(*cell, "part", "against", "asks", "id", "copies", "v")
@@ -70,81 +82,69 @@ def near_vectors(
     Ids should be distinct. Other columns are ignored.
     """
     spark = rows.sparkSession
+    sound = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     found = stored(rows.select(
         F.col(id_column).cast("long").alias("id"), F.col(label).cast("string").alias("label"),
         F.col(vector).cast("array<double>").alias("v"), F.xxhash64(vector).alias("same"),
-    ), "vectors")
-    sound = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
+    ).withColumn("size", F.when(F.col("label").isNotNull() & sound, F.size("v"))), "vectors")
     group = ["label", "size", "same"]
-    usable = found.where(F.col("label").isNotNull() & F.coalesce(sound, F.lit(False))).withColumn("size", F.size("v"))
-    distinct = usable.groupBy(*group).agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.min("v").alias("v"))
+    usable = found.where("size IS NOT NULL")
+    distinct = stored(usable.groupBy(*group).agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.min("v").alias("v")), "distinct-vectors")
 
     # Pivots only shape the cells: any choice gives the same links.
     chosen = distinct.select("size", "v", F.xxhash64("v").alias("h")).orderBy("h").limit(pivots).collect()
-    centres = spark.sparkContext.broadcast({s: _unit([r.v for r in chosen if r["size"] == s]) for s in {r["size"] for r in chosen}})
+    centres = spark.sparkContext.broadcast({s: _unit(np.array([r.v for r in chosen if r["size"] == s])) for s in {r["size"] for r in chosen}})
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
+    crowded = stored(distinct.groupBy("label", "size").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1"),
+                     "crowded-labels")
 
     def place(batches):
         for batch in batches:
-            out = []
-            labels, sizes, ids, copies, vectors = (c.to_pylist() for c in batch.columns)
-            for size in set(sizes):
-                at = [i for i, s in enumerate(sizes) if s == size]
-                if size in centres.value:
-                    own, near = _cells(_unit([vectors[i] for i in at]), centres.value[size], reach)
-                else:
-                    own, near = np.zeros(len(at), dtype=int), np.ones((len(at), 1), dtype=bool)
-                for row, cell in np.argwhere(near).tolist():
-                    i = at[row]
-                    out.append((labels[i], size, cell, own[row] == cell, ids[i], copies[i], vectors[i]))
-            if out:
-                types = [pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.float64())]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)],
-                                      ["label", "size", "cell", "native", "id", "copies", "v"])
-
-    placed = stored(distinct.select("label", "size", "id", "copies", "v").mapInArrow(
-        place, "label string, size int, cell int, native boolean, id long, copies long, v array<double>"), "vector-cells")
+            sizes, blocks = (np.asarray(batch[c]) for c in ("size", "blocks"))
+            own, cells = np.zeros(len(sizes), dtype=np.int32), [[0]] * len(sizes)
+            for size, most in {*zip(sizes.tolist(), blocks.tolist(), strict=True)}:
+                if most > 1 and size in centres.value:
+                    at = np.flatnonzero((sizes == size) & (blocks == most))
+                    own[at], near = _cells(_unit_rows(batch["v"].take(pa.array(at))), centres.value[size][:most], reach)
+                    for i, row in zip(at.tolist(), near, strict=True):
+                        cells[i] = np.flatnonzero(row)
+            yield pa.record_batch([*batch.columns[:-1], pa.array(own), pa.array(cells, pa.list_(pa.int32()))],
+                                  [*batch.schema.names[:-1], "own", "cells"])
+
+    counted = distinct.join(crowded, ["label", "size"], "left").select(
+        "label", "size", "id", "copies", "v", F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    placed = stored(counted.mapInArrow(
+        place, "label string, size int, id long, copies long, v array<double>, own int, cells array<int>"), "vector-cells")
+    placed = placed.withColumn("cell", F.explode("cells")).withColumn("native", F.col("cell") == F.col("own"))
     cell = ["label", "size", "cell"]
-    keys = [*cell, "part", "against"]
-
-    def search(batches):
-        group: list[tuple] = []
-
-        def result():
-            asking, others = ([r for r in group if r[5] == asks] for asks in (True, False))
-            out = []
-            if asking and others:
-                ids, copies = np.array([r[6] for r in others]), np.array([r[7] for r in others])
-                vectors, team = _unit([r[8] for r in others]), np.arange(len(others))
-            for start in range(0, len(asking) if others else 0, 256):
-                rows = asking[start : start + 256]
-                own = np.array([r[6] for r in rows])[:, None] == ids
-                close = (_unit([r[8] for r in rows]) @ vectors.T >= threshold) | own
-                for row, near, links in zip(rows, close, close @ copies - own.sum(axis=1), strict=True):
-                    teams = np.unique(team[near])
-                    # One link to each group that this vector joins is enough to connect them.
-                    joined = [int(ids[t]) for t in teams if ids[t] != row[6]]
-                    if len(teams) > 1:
-                        team[np.isin(team, teams)] = teams[0]
-                    out.append((row[6], int(links), joined))
-            return pa.record_batch({"id": pa.array([o[0] for o in out], pa.int64()), "n_links": pa.array([o[1] for o in out], pa.int64()),
-                                    "joined": pa.array([o[2] for o in out], pa.list_(pa.int64()))})
 
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if group and group[-1][:5] != row[:5]:
-                    yield result()
-                    group = []
-                group.append(row)
-        if group:
-            yield result()
-
-    links = stored(_block_pairs(placed, cell).repartition(*keys).sortWithinPartitions(*keys, "id")
-                   .mapInArrow(search, "id long, n_links long, joined array<long>"), "vector-links")
+    def search(pair: pa.Table) -> pa.Table:
+        asking, others = pair.filter(pair["asks"]), pair.filter(pc.invert(pair["asks"]))
+        names, ids = (np.array(side["id"].to_pylist()) for side in (asking, others))
+        links, joined = np.zeros(len(names), dtype=np.int64), [[]] * len(names)
+        if len(names) and len(ids):
+            wanted, vectors = _unit_rows(asking["v"]), _unit_rows(others["v"])
+            copies, team = np.asarray(others["copies"]), np.arange(len(ids))
+        for start in range(0, len(names) if len(ids) else 0, ROWS):
+            rows = slice(start, start + ROWS)
+            own = names[rows, None] == ids
+            row, near = np.nonzero((wanted[rows] @ vectors.T >= threshold) | own)
+            itself = own[row, near]
+            links[rows] = np.bincount(row, copies[near] - itself, len(own))
+            for i in np.unique(row[~itself]).tolist():
+                teams = np.unique(team[near[slice(*np.searchsorted(row, [i, i + 1]))]])
+                # One link to each group that this vector joins is enough to connect them.
+                joined[start + i] = [int(ids[t]) for t in teams if ids[t] != names[start + i]]
+                if len(teams) > 1:
+                    team[np.isin(team, teams)] = teams[0]
+        return pa.table({"id": asking["id"], "n_links": links, "joined": pa.array(joined, pa.list_(pa.int64()))})
+
+    links = stored(_block_pairs(placed, cell).groupBy(*cell, "part", "against").applyInArrow(search, "id long, n_links long, joined array<long>"),
+                   "vector-links")
     teams = connected_components(links.select(F.col("id").alias("a"), F.explode("joined").alias("b")))
     firsts = distinct.select(*group, "id").join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id") \
         .join(teams.withColumnRenamed("node", "id"), "id", "left").select(*group, "n_links", F.coalesce("component", "id").alias("component"))
     known = usable.select("id", *group).join(firsts, group).select("id", "n_links", "component")
-    rest = found.where(~(F.col("label").isNotNull() & F.coalesce(sound, F.lit(False)))).select("id", F.lit(0).cast("long"), "id")
+    rest = found.where("size IS NULL").select("id", F.lit(0).cast("long"), "id")
     return known.union(rest).select(F.col("id").alias(id_column), "n_links", F.col("component").alias("component_id"),
                                     (F.col("id") == F.col("component")).alias("kept"))

@@ -235,6 +235,30 @@ def test_both_sides_of_a_crowded_vector_cell_are_split(spark, monkeypatch):
     assert sorted((i, j) for others, asking in pairs.values() for i in asking for j in others) == [(i, j) for i in range(100) for j in range(300)]
 
 
+@pytest.mark.parametrize(("block", "copied"), [(1000, False), (60, True)])
+def test_vectors_are_copied_only_between_cells_of_crowded_labels(spark, monkeypatch, block, copied):
+    monkeypatch.setattr(metric_join, "BLOCK", block)
+    placed, deal = [], metric_join._block_pairs
+    monkeypatch.setattr(metric_join, "_block_pairs", lambda rows, cell: placed.append(rows) or deal(rows, cell))
+    vectors = np.random.default_rng(3).normal(size=(300, 16)).tolist()
+    rows = spark.createDataFrame([(i, v, int(i < 250)) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    assert near_vectors(rows).count() == 300
+    lies_in = {r.id: r["count"] for r in placed[0].groupBy("id", "label").count().collect() if r.label == "1"}
+    assert len(lies_in) == 250 and (max(lies_in.values()) > 1) == copied
+    assert placed[0].where("label = '0'").count() == 50
+
+
+def test_vectors_with_repeated_rows_and_ids(spark):
+    high = 2**60 + 1
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0), (3, [0.0, 1.0], 1), (4, [0.01, 1.0], 1),
+            (high, [-1.0, 0.0], 0), (high + 1, [-2.0, 0.0], 0), (5, [1.0, 0.0], None), (6, None, 0), (7, [], 0), (None, [1.0, -1.0], 0)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert sorted(tuple(r) for r in near_vectors(vectors).collect()) == [
+        (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 1, 3, True), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True),
+        (6, 0, 6, True), (7, 0, 7, True), (high, 1, high, True), (high + 1, 1, high, False)]
+    assert near_vectors(vectors.limit(0)).count() == 0
+
+
 def test_archives_return_every_page(spark, scratch_dir):
     pages = [None, "", "<p>é</p>", "<p>é</p>", "long\r\n\r\nWARC/1.1\r\n" * 9000, "x" * 40_000]
     rows = spark.createDataFrame([(i, f"http://h/{i}" if i else None, h) for i, h in enumerate(pages)], "page_id long, url string, html string")
